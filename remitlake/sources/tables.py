@@ -79,9 +79,11 @@ class Store:
         """Only the rows this store wrote, or None when it wrote none."""
         if not self.written(table):
             return None
-        df = self.spark.read.parquet(self.path(table))
         schema = self.schema(table)
-        return conform(df, schema) if schema is not None else df
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        # A declared schema also reads folders holding no data files yet.
+        return conform(self.spark.read.schema(schema).parquet(self.path(table)), schema)
 
     def read(self, table: str) -> DataFrame:
         """Base rows plus written rows, conformed to the table's schema."""
