@@ -166,13 +166,15 @@ def _pending_files(store: Store, lines: DataFrame, mode: str, max_files: int | N
 
 def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFrame,
                mode: str = LOAD_VALID, max_files: int | None = None,
-               clock=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) -> FileLoadResult:
+               clock=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+               after_outputs=None) -> FileLoadResult:
     """Load every pending file of ``lines`` (``file_name, line_number, line``) into ``store``.
 
     ``mode`` is ``load_valid_report_invalid`` (keep good records, report bad
     ones) or ``all_or_nothing`` (any error rejects the whole file).  Files
     whose load already closed are skipped; ``max_files`` loads only the
-    first pending files by name.
+    first pending files by name.  ``after_outputs`` (for crash drills) is
+    called after the outputs are written and before the loads close.
     """
     if mode not in (LOAD_VALID, ALL_OR_NOTHING):
         raise ValueError(f"unknown load mode {mode!r}")
@@ -253,6 +255,8 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
     store.overwrite(violation_rows(flagged, len(compiled), created), "flagged_payments",
                     partition_by=["load_id"], dynamic=True)
 
+    if after_outputs is not None:
+        after_outputs()
     end = clock()
     closing = _audit_row(files_all, start, end, status, counters)
     closing.write.parquet(f"{run}/closing")

@@ -20,7 +20,10 @@ from remitlake.operators.reporting import (filter_options, in_period, page, perc
 from remitlake.plans import views as V
 from remitlake.plans.warehouse import Mart
 
-COUNT = F.count(F.lit(1))
+
+
+def _count() -> F.Column:
+    return F.count(F.lit(1))
 
 
 # ------------------------------------------------------------ transactions dashboard
@@ -35,7 +38,7 @@ def total_transactions_period(view: DataFrame, today: dt.date, period: str = "La
 
 def avg_per_day(view: DataFrame) -> DataFrame:
     """Rows divided by (latest date - earliest date) in days, truncating; null for a zero span."""
-    a = view.agg(COUNT.alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi"))
+    a = view.agg(_count().alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi"))
     span = F.datediff(F.col("hi"), F.col("lo"))
     return a.select(F.when(span > 0, F.expr("n div datediff(hi, lo)")).cast("bigint").alias("avg_per_day"))
 
@@ -49,7 +52,7 @@ def completed_pct(ratio: DataFrame, column: str = "completed_pct_all") -> DataFr
 
 
 def daily_volume(view: DataFrame, cap: int = 10_000) -> DataFrame:
-    per = view.groupBy("date").agg(COUNT.alias("transactions"))
+    per = view.groupBy("date").agg(_count().alias("transactions"))
     return top_rows(per, [F.col("transactions").desc(), F.col("date").asc()], cap)
 
 
@@ -64,12 +67,12 @@ def daily_status(view: DataFrame, cap: int = 50_000) -> DataFrame:
 
 
 def weekday_volume(view: DataFrame) -> DataFrame:
-    per = view.groupBy("day_name").agg(COUNT.alias("transactions"))
+    per = view.groupBy("day_name").agg(_count().alias("transactions"))
     return per.orderBy(F.col("transactions").desc(), F.col("day_name").asc())
 
 
 def currency_summary(view: DataFrame) -> DataFrame:
-    per = view.groupBy("currency_code").agg(COUNT.alias("transactions"),
+    per = view.groupBy("currency_code").agg(_count().alias("transactions"),
                                             F.sum("amount").cast("decimal(28,2)").alias("amount"))
     return share_of_total(per, "transactions").orderBy(F.col("transactions").desc(), "currency_code")
 
@@ -83,15 +86,16 @@ def busiest_days(top: DataFrame) -> DataFrame:
     return per.orderBy(F.col("transactions").desc(), F.col("date").asc())
 
 
-DETAIL_ORDER = [F.col("transaction_datetime").desc(), F.col("transaction_id").asc()]
+def _detail_order() -> list[F.Column]:
+    return [F.col("transaction_datetime").desc(), F.col("transaction_id").asc()]
 
 
 def transaction_details(raw: DataFrame, size: int = 50, number: int = 1) -> DataFrame:
-    return page(raw, DETAIL_ORDER, size, number)
+    return page(raw, _detail_order(), size, number)
 
 
 def previous_day_transactions(raw: DataFrame, today: dt.date, size: int = 50) -> DataFrame:
-    return page(in_period(raw, "transaction_date", "Last day", today), DETAIL_ORDER, size)
+    return page(in_period(raw, "transaction_date", "Last day", today), _detail_order(), size)
 
 
 # ------------------------------------------------------------ users dashboard
@@ -109,7 +113,7 @@ def _by_party(mart: Mart, key_cols: list[str], extra_keys: list[str] | None = No
         f = f.join(V._currency(mart), "currency_key")
     if "date" in keys:
         f = f.withColumnRenamed("date_key", "date")
-    aggs = [COUNT.alias("transactions")] + [F.sum(c).alias(a) for a, c in (sums or {}).items()]
+    aggs = [_count().alias("transactions")] + [F.sum(c).alias(a) for a, c in (sums or {}).items()]
     return f.groupBy(*keys).agg(*aggs)
 
 
@@ -186,12 +190,12 @@ def net_flow_by_currency(flow: DataFrame, cap: int = 1_000) -> DataFrame:
 
 
 def top_violators(violations: DataFrame, cap: int = 50_000) -> DataFrame:
-    per = violations.groupBy("sender", "violation_severity").agg(COUNT.alias("violations"))
+    per = violations.groupBy("sender", "violation_severity").agg(_count().alias("violations"))
     return top_rows(per, [F.col("violations").desc(), F.col("sender").asc(), F.col("violation_severity").asc()], cap)
 
 
 def daily_violations(violations: DataFrame, cap: int = 1_000) -> DataFrame:
-    per = violations.groupBy("transaction_date", "sender").agg(COUNT.alias("violations"))
+    per = violations.groupBy("transaction_date", "sender").agg(_count().alias("violations"))
     return top_rows(per, [F.col("violations").desc(), F.col("transaction_date").asc(), F.col("sender").asc()], cap)
 
 
@@ -202,7 +206,7 @@ def load_count(history: DataFrame) -> DataFrame:
 
 
 def loads_by_status(history: DataFrame) -> DataFrame:
-    return history.groupBy("process_status").agg(COUNT.alias("loads"))
+    return history.groupBy("process_status").agg(_count().alias("loads"))
 
 
 def load_details(history: DataFrame, cap: int = 1_000) -> DataFrame:
@@ -215,7 +219,7 @@ def load_error_totals(ranked: DataFrame) -> DataFrame:
 
 
 def violations_by_load(flagged: DataFrame, cap: int = 10_000) -> DataFrame:
-    per = flagged.groupBy("load_id").agg(COUNT.alias("violations"))
+    per = flagged.groupBy("load_id").agg(_count().alias("violations"))
     return top_rows(per, [F.col("violations").desc(), F.col("load_id").asc()], cap)
 
 
