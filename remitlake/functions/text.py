@@ -15,5 +15,6 @@ def stage_label(stage_name: Column, stage: Column) -> Column:
 
 
 def money_text(amount: Column) -> Column:
-    """A decimal amount with exactly two decimals and no exponent."""
-    return F.format_string("%.2f", amount.cast("decimal(38,2)"))
+    """A decimal amount with exactly two decimals and no exponent (a scale-2
+    decimal prints in plain notation)."""
+    return amount.cast("decimal(38,2)").cast("string")
