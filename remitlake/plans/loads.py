@@ -208,7 +208,10 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
         F.col("line_number").alias("err_line"),
         F.lit(prior_flag).alias("flag_base"),
     )
-    classified.write.parquet(f"{run}/classified")
+    # Range-partitioning by input position keeps each load's rows in one or
+    # two tasks (a big file still spans several ranges), so the per-load
+    # partitioned writes below create few files.
+    classified.repartitionByRange("file_name", "line_number").write.parquet(f"{run}/classified")
     classified = spark.read.parquet(f"{run}/classified")
 
     per_file = classified.groupBy("file_name").agg(
