@@ -96,7 +96,7 @@ def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: DataFrame
     """Add ``integrity_error`` (null when the record may be inserted) to
     schema-valid records.  ``order`` names the input-order columns;
     ``claim_scope`` limits first-claim ranking to groups (e.g. per file)."""
-    users = checked_broadcast(user_ids.select(F.col("user_id")).distinct())
+    users = user_ids.select(F.col("user_id")).distinct()
     s_users = users.select(F.col("user_id").alias("_s_user"))
     r_users = users.select(F.col("user_id").alias("_r_user"))
     v = (valid.join(s_users, valid["t_sender"] == s_users["_s_user"], "left")
@@ -111,7 +111,7 @@ def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: DataFrame
     v = v.withColumn("_pre_error", F.coalesce(party_error, length_error)).drop("_s_user", "_r_user")
 
     taken = taken_ids(ledger_ids, v.where(F.col("_pre_error").isNull()))
-    taken = checked_broadcast(taken.withColumn("_taken", F.lit(True)))
+    taken = taken.withColumn("_taken", F.lit(True))
     v = v.join(taken, "transaction_id", "left")
     eligible = F.col("_pre_error").isNull() & F.col("_taken").isNull()
     pos = F.struct(*[F.col(c) for c in order])

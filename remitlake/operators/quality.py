@@ -70,7 +70,7 @@ def expression_is_true(df: DataFrame, expression: str) -> DataFrame:
     return df.where(~F.expr(expression))
 
 
-def _row_condition(c: Check) -> F.Column:
+def _row_condition(c: Check, marker: str | None = None) -> F.Column:
     if c.kind == NOT_NULL:
         return F.col(c.column).isNull()
     if c.kind == ACCEPTED:
@@ -78,32 +78,44 @@ def _row_condition(c: Check) -> F.Column:
         return cond & F.expr(c.where) if c.where else cond
     if c.kind == EXPRESSION:
         return ~F.expr(c.expression)
+    if c.kind == RELATIONSHIPS:
+        return F.col(c.column).isNotNull() & F.col(marker).isNull()
     raise ValueError(c.kind)
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
-    """One row per check: ``check_name, table_name, kind, column_name, failures, passed``."""
+    """One row per check: ``check_name, table_name, kind, column_name, failures, passed``.
+
+    Row-level checks and relationships of one table are counted in a single
+    pass over it: each relationship left-joins the parent's distinct keys
+    (broadcast when counted small) and counts unmatched non-null keys."""
     checks = list(checks)
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for c in checks:
-        if c.kind in (NOT_NULL, ACCEPTED, EXPRESSION):
+        if c.kind != UNIQUE:
             by_table.setdefault(c.table, []).append(c)
     for table, cs in by_table.items():
-        agg = tables[table].agg(*[F.count_if(F.coalesce(_row_condition(c), F.lit(False))).alias(f"c{i}")
-                                  for i, c in enumerate(cs)])
+        df = tables[table]
+        markers = {}
+        for i, c in enumerate(cs):
+            if c.kind == RELATIONSHIPS:
+                marker = f"_rel{i}"
+                keys = tables[c.parent].select(F.col(c.field).alias(f"_key{i}")).distinct() \
+                    .withColumn(marker, F.lit(True))
+                df = df.join(keys, F.col(c.column) == F.col(f"_key{i}"), "left")
+                markers[i] = marker
+        agg = df.agg(*[F.count_if(F.coalesce(_row_condition(c, markers.get(i)), F.lit(False))).alias(f"c{i}")
+                       for i, c in enumerate(cs)])
         long = agg.unpivot([], [f"c{i}" for i in range(len(cs))], "idx", "failures")
         meta = long.sparkSession.createDataFrame(
             [(f"c{i}", c.name, c.table, c.kind, c.column) for i, c in enumerate(cs)],
             "idx string, check_name string, table_name string, kind string, column_name string")
         parts.append(long.join(F.broadcast(meta), "idx").drop("idx"))
     for c in checks:
-        if c.kind == UNIQUE:
-            failing = unique(tables[c.table], c.column)
-        elif c.kind == RELATIONSHIPS:
-            failing = relationships(tables[c.table], c.column, tables[c.parent], c.field)
-        else:
+        if c.kind != UNIQUE:
             continue
+        failing = unique(tables[c.table], c.column)
         parts.append(failing.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(c.name).alias("check_name"), F.lit(c.table).alias("table_name"), F.lit(c.kind).alias("kind"),
             F.lit(c.column).alias("column_name"), "failures"))

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitlake.operators.joins import attach_scalar, checked_broadcast
+from remitlake.operators.joins import attach_scalar
 
 
 def in_period(df: DataFrame, col: str, period: str, today: dt.date) -> DataFrame:
@@ -122,4 +122,4 @@ def percentile_rank(df: DataFrame, metric: str, name: str = "pct_rank") -> DataF
         metric,
         ((F.col("_before") + (F.col("_n") + 1) / 2.0) / F.col("_cells")).alias(name),
     )
-    return df.join(checked_broadcast(hist), on=metric, how="inner")
+    return df.join(hist, on=metric, how="inner")

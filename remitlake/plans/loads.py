@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.operators import classify as K
-from remitlake.operators.joins import checked_broadcast
 from remitlake.operators.rules import load_rules
 from remitlake.plans.views import latest_audit
 from remitlake.sources import schemas as S
@@ -63,7 +62,7 @@ def read_ledger(store: Store) -> DataFrame:
         base = conform(store.spark.read.parquet(store.base["ledger"]), S.LEDGER)
     own = store.read_written("ledger")
     if own is not None:
-        own = own.join(checked_broadcast(committed_load_ids(store)), "load_id", "left_semi")
+        own = own.join(committed_load_ids(store), "load_id", "left_semi")
     parts = [p for p in (base, own) if p is not None]
     if not parts:
         return store.spark.createDataFrame([], S.LEDGER)
@@ -193,13 +192,13 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
     prior_err = _max_or_zero(store.read("load_errors"), "id")
     prior_flag = _max_or_zero(store.read("flagged_payments"), "id")
 
-    pending_lines = lines.join(checked_broadcast(files.select("file_name")), "file_name", "left_semi")
+    pending_lines = lines.join(files.select("file_name"), "file_name", "left_semi")
     bind_records(pending_lines).write.parquet(f"{run}/raw")
     raw = spark.read.parquet(f"{run}/raw")
     scope = ["file_name"] if mode == ALL_OR_NOTHING else []
     classified = K.classify(raw, compiled, users.select("user_id"), ledger.select("transaction_id"),
                             ["file_name", "line_number"], claim_scope=scope, scratch=f"{run}/validated")
-    info = checked_broadcast(files.select("file_name", "load_id", "line_offset"))
+    info = files.select("file_name", "load_id", "line_offset")
     seq = F.col("line_offset") + F.col("line_number")
     classified = classified.join(info, "file_name").select(
         "*", seq.alias("record_seq"),
@@ -226,10 +225,10 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
         files_all = _resolve_all_or_nothing(spark, classified, files_all, run)
         keep = files_all.where(F.col("accepted")).select("file_name")
         schema_files = files_all.where(F.col("s") > 0).select("file_name")
-        accepted = classified.join(checked_broadcast(keep), "file_name", "left_semi")
+        accepted = classified.join(keep, "file_name", "left_semi")
         to_ledger = accepted
         errors = classified.where(F.col("outcome") == K.SCHEMA_ERROR) \
-            .join(checked_broadcast(schema_files), "file_name", "left_semi")
+            .join(schema_files, "file_name", "left_semi")
         flagged = accepted
         status = F.when(F.col("accepted"), F.lit(NO_ERRORS)).otherwise(F.lit(REJECTED))
         counters = {
@@ -287,7 +286,7 @@ def _resolve_all_or_nothing(spark, classified: DataFrame, files_all: DataFrame,
     its shared ids with no accepted holder before it.
     """
     cand = files_all.where((F.col("s") == 0) & (F.col("i") == 0)).select("file_name")
-    held = classified.join(checked_broadcast(cand), "file_name", "left_semi") \
+    held = classified.join(cand, "file_name", "left_semi") \
         .select("transaction_id", "file_name").distinct()
     shared_ids = held.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("holders")) \
         .where(F.col("holders") > 1).select("transaction_id")

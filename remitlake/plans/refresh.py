@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions import dates as D
-from remitlake.operators.joins import checked_broadcast
 from remitlake.operators.quality import mart_suite, run_checks, warehouse_suite
 from remitlake.plans import warehouse as W
 from remitlake.sources.tables import Store
@@ -105,7 +104,7 @@ def upsert_partitions(store: Store, table: str, delta: DataFrame, key: str, part
     replaced = target.join(delta_keys, key, "left_semi")
     touched = delta.select(partition).union(replaced.select(partition)).distinct()
     touched.write.parquet(f"{run}/touched")
-    touched = checked_broadcast(spark.read.parquet(f"{run}/touched"))
+    touched = spark.read.parquet(f"{run}/touched")
     kept = target.join(touched, partition, "left_semi").join(delta_keys, key, "left_anti")
     merged = kept.unionByName(delta.select(*target.columns))
     merged.write.partitionBy(partition).parquet(f"{run}/merged")

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from remitlake.functions import dates as D
 from remitlake.functions.text import display_name, stage_label
-from remitlake.operators.joins import checked_broadcast
 from remitlake.operators.reporting import dense_rank_within
 from remitlake.plans.warehouse import Mart
 
@@ -35,11 +34,11 @@ def _day_name_of_key(date_key) -> F.Column:
 
 
 def _currency(mart: Mart) -> DataFrame:
-    return checked_broadcast(mart.dim_currency.select("currency_key", "currency_code", "currency_name"))
+    return mart.dim_currency.select("currency_key", "currency_code", "currency_name")
 
 
 def _status(mart: Mart) -> DataFrame:
-    return checked_broadcast(mart.dim_transaction_status.select("transaction_status_key", "transaction_status"))
+    return mart.dim_transaction_status.select("transaction_status_key", "transaction_status")
 
 
 def transactions_by_currency_status(mart: Mart) -> DataFrame:
@@ -177,7 +176,7 @@ def latest_audit(audit: DataFrame) -> DataFrame:
 def load_history(audit: DataFrame, systems: DataFrame) -> DataFrame:
     """Each load's latest audit state with its source-system name."""
     latest = latest_audit(audit)
-    j = latest.join(checked_broadcast(systems.select("source_system_id", "source_system_name")),
+    j = latest.join(systems.select("source_system_id", "source_system_name"),
                     "source_system_id", "left")
     return j.select("load_id", "source_system_name", *[c for c in AUDIT_COLUMNS if c not in ("load_id", "source_system_id")])
 

@@ -4,10 +4,11 @@ The warehouse layer holds typed copies of the staging tables plus the
 calendar; the star schema (mart) holds four dimensions, each with one
 unknown member, and the payment fact whose keys fall back to those members.
 
-Only the calendar, currency and status dimensions are broadcast: they have
-a fixed, counted size.  The user dimension grows with the data, so the two
-user lookups are ordinary joins that the planner (and AQE's skew handling)
-chooses a strategy for.
+The date key needs no calendar join (the calendar is a contiguous range of
+days).  Currency and status dimensions are tiny and fall under the
+planner's broadcast threshold; the user dimension grows with the data, so
+the two user lookups are key joins whose strategy the planner (and AQE's
+skew handling, at run time with actual sizes) chooses.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remitlake.functions import dates as D
-from remitlake.operators.joins import checked_broadcast
 from remitlake.sources import schemas as S
 from remitlake.sources.tables import Store, conform
 
@@ -146,17 +146,16 @@ def fact_transaction(tx: DataFrame, dim_user_df: DataFrame, dim_currency_df: Dat
     """One row per warehouse payment with keys into the four dimensions.
 
     The date key needs no join: the calendar is the contiguous range
-    ``cal_start..cal_end``, so a range test gives the same key.  Currency and
-    status are looked up in broadcast dimensions; the two user lookups only
-    need the set of user keys, so they join a single key column.
+    ``cal_start..cal_end``, so a range test gives the same key.  The two user
+    lookups only need the set of user keys, so they join a single key column.
     """
     users = dim_user_df.select(F.col("user_key")).where(F.col("user_key") != D.UNKNOWN_ID)
     senders = users.select(F.col("user_key").alias("_sender_key"))
     receivers = users.select(F.col("user_key").alias("_receiver_key"))
-    cur = checked_broadcast(dim_currency_df.where(F.col("currency_key") != D.UNKNOWN_ID)
-                            .select("currency_key", F.col("currency_code").alias("_cc")))
-    sts = checked_broadcast(dim_status_df.where(F.col("transaction_status_key") != D.UNKNOWN_ID)
-                            .select("transaction_status_key", F.col("transaction_status").alias("_ts")))
+    cur = (dim_currency_df.where(F.col("currency_key") != D.UNKNOWN_ID)
+           .select("currency_key", F.col("currency_code").alias("_cc")))
+    sts = (dim_status_df.where(F.col("transaction_status_key") != D.UNKNOWN_ID)
+           .select("transaction_status_key", F.col("transaction_status").alias("_ts")))
     out = (
         tx.join(senders, tx["sender_id"] == senders["_sender_key"], "left")
         .join(receivers, tx["receiver_id"] == receivers["_receiver_key"], "left")
