@@ -138,12 +138,21 @@ def top_days(mart: Mart, n: int = 5) -> DataFrame:
 
 def net_flow(mart: Mart, as_of: dt.datetime) -> DataFrame:
     """Money received minus money sent per user and currency over 30 days;
-    users who only sent or only received in a currency are absent."""
+    users who only sent or only received in a currency are absent.
+
+    One pass: every payment becomes a sent row for its sender and a received
+    row for its receiver, and one aggregate per (user, currency) sums both."""
     f = mart.fact.where(_in_trailing_window(F.col("date_key"), as_of)).join(_currency(mart), "currency_key")
-    sent = f.groupBy(F.col("sender_key").alias("user_key"), "currency_code").agg(F.sum("amount").alias("sent"))
-    got = f.groupBy(F.col("receiver_key").alias("user_key"), "currency_code").agg(F.sum("amount").alias("received"))
+    sides = f.select("currency_code", "amount", F.explode(F.array(
+        F.struct(F.col("sender_key").alias("user_key"), F.lit(True).alias("sent")),
+        F.struct(F.col("receiver_key").alias("user_key"), F.lit(False).alias("sent")))).alias("side"))
+    per = sides.groupBy(F.col("side.user_key").alias("user_key"), "currency_code").agg(
+        F.sum(F.when(F.col("side.sent"), F.col("amount"))).alias("sent"),
+        F.sum(F.when(~F.col("side.sent"), F.col("amount"))).alias("received"),
+        F.count_if(F.col("side.sent")).alias("n_sent"),
+        F.count_if(~F.col("side.sent")).alias("n_received"))
     names = mart.dim_user.select("user_key", display_name(F.col("first_name"), F.col("last_name")).alias("user_name"))
-    out = sent.join(got, ["user_key", "currency_code"]).join(names, "user_key", "left")
+    out = per.where((F.col("n_sent") > 0) & (F.col("n_received") > 0)).join(names, "user_key", "left")
     return out.select(
         "user_key", "user_name", "currency_code",
         (F.col("received") - F.col("sent")).cast("decimal(28,2)").alias("net_flow"),

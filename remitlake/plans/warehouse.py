@@ -149,7 +149,9 @@ def fact_transaction(tx: DataFrame, dim_user_df: DataFrame, dim_currency_df: Dat
     ``cal_start..cal_end``, so a range test gives the same key.  The two user
     lookups only need the set of user keys, so they join a single key column.
     """
-    users = dim_user_df.select(F.col("user_key")).where(F.col("user_key") != D.UNKNOWN_ID)
+    # Distinct keys: the lookups cannot repeat a payment, and a lookup whose
+    # key no report reads is removed by the optimizer.
+    users = dim_user_df.select(F.col("user_key")).where(F.col("user_key") != D.UNKNOWN_ID).distinct()
     senders = users.select(F.col("user_key").alias("_sender_key"))
     receivers = users.select(F.col("user_key").alias("_receiver_key"))
     cur = (dim_currency_df.where(F.col("currency_key") != D.UNKNOWN_ID)
