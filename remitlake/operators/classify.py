@@ -92,10 +92,12 @@ def taken_ids(ledger_ids: DataFrame, candidate_ids: DataFrame, limit: int = BROA
 
 
 def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: DataFrame,
-                    order: Sequence[str], claim_scope: Sequence[str] = ()) -> DataFrame:
+                    order: Sequence[str], claim_scope: Sequence[str] = (), scratch: str | None = None) -> DataFrame:
     """Add ``integrity_error`` (null when the record may be inserted) to
     schema-valid records.  ``order`` names the input-order columns;
-    ``claim_scope`` limits first-claim ranking to groups (e.g. per file)."""
+    ``claim_scope`` limits first-claim ranking to groups (e.g. per file).
+    With ``scratch``, the party-checked records are written once, so the id
+    checks that read them three times do not repeat the user joins."""
     users = user_ids.select(F.col("user_id")).distinct()
     s_users = users.select(F.col("user_id").alias("_s_user"))
     r_users = users.select(F.col("user_id").alias("_r_user"))
@@ -109,6 +111,9 @@ def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: DataFrame
     length_error = F.when(F.length(tid) > C.MAX_ID_LENGTH,
                           F.lit("value too long for type character varying(50)"))
     v = v.withColumn("_pre_error", F.coalesce(party_error, length_error)).drop("_s_user", "_r_user")
+    if scratch is not None:
+        v.write.mode("overwrite").parquet(scratch)
+        v = v.sparkSession.read.parquet(scratch)
 
     taken = taken_ids(ledger_ids, v.where(F.col("_pre_error").isNull()))
     taken = taken.withColumn("_taken", F.lit(True))
@@ -141,7 +146,8 @@ def classify(raw: DataFrame, rules: list[Rule], user_ids: DataFrame, ledger_ids:
     if scratch is not None:
         checked.write.mode("overwrite").parquet(scratch)
         checked = checked.sparkSession.read.parquet(scratch)
-    good = check_integrity(checked.where(schema_ok), user_ids, ledger_ids, order, claim_scope)
+    good = check_integrity(checked.where(schema_ok), user_ids, ledger_ids, order, claim_scope,
+                           None if scratch is None else f"{scratch}_keys")
     bad = checked.where(~schema_ok).withColumn("integrity_error", F.lit(None).cast("string"))
     both = good.unionByName(bad)
     outcome = (F.when(F.size("schema_errors") > 0, F.lit(SCHEMA_ERROR))
