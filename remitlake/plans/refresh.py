@@ -107,10 +107,11 @@ def upsert_partitions(store: Store, table: str, delta: DataFrame, key: str, part
     touched = spark.read.parquet(f"{run}/touched")
     kept = target.join(touched, partition, "left_semi").join(delta_keys, key, "left_anti")
     merged = kept.unionByName(delta.select(*target.columns))
-    merged.write.partitionBy(partition).parquet(f"{run}/merged")
+    merged.repartitionByRange(partition, key).write.partitionBy(partition).parquet(f"{run}/merged")
     n = touched.count()
     if n:
-        store.overwrite(spark.read.parquet(f"{run}/merged"), table, partition_by=[partition], dynamic=True)
+        store.overwrite(spark.read.parquet(f"{run}/merged"), table, partition_by=[partition], dynamic=True,
+                        cluster_by=[key])
     return n
 
 
@@ -119,7 +120,7 @@ def incremental_refresh(store: Store, ledger: DataFrame, by: str = "key") -> Dat
     spark = store.spark
     source = W.dwh_transactions(ledger)
     if not store.written(DWH_TX):
-        store.overwrite(source, DWH_TX, partition_by=["transaction_date"])
+        store.overwrite(source, DWH_TX, partition_by=["transaction_date"], cluster_by=["transaction_id"])
     else:
         target = spark.read.parquet(store.path(DWH_TX))
         upsert_partitions(store, DWH_TX, new_rows(source, target, by), "transaction_id", "transaction_date")

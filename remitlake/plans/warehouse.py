@@ -242,7 +242,8 @@ def write_warehouse(store: Store, wh: Warehouse) -> None:
     store.overwrite(wh.users, "dwh/users")
     store.overwrite(wh.currencies, "dwh/currencies")
     store.overwrite(wh.statuses, "dwh/transaction_statuses")
-    store.overwrite(wh.transactions, "dwh/transactions", partition_by=["transaction_date"])
+    store.overwrite(wh.transactions, "dwh/transactions", partition_by=["transaction_date"],
+                    cluster_by=["transaction_id"])
 
 
 def write_mart(store: Store, mart: Mart) -> None:
@@ -251,4 +252,4 @@ def write_mart(store: Store, mart: Mart) -> None:
     store.overwrite(mart.dim_user, "dm/dim_user")
     store.overwrite(mart.dim_currency, "dm/dim_currency")
     store.overwrite(mart.dim_transaction_status, "dm/dim_transaction_status")
-    store.overwrite(mart.fact, "dm/fact_transaction", partition_by=["date_key"])
+    store.overwrite(mart.fact, "dm/fact_transaction", partition_by=["date_key"], cluster_by=["transaction_id"])

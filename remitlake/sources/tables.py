@@ -105,8 +105,14 @@ class Store:
         return out
 
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
-                  dynamic: bool = False) -> None:
-        """Replace the table (or, with ``dynamic``, only the partitions present in ``df``)."""
+                  dynamic: bool = False, cluster_by: list[str] | None = None) -> None:
+        """Replace the table (or, with ``dynamic``, only the partitions present in ``df``).
+
+        ``cluster_by`` range-partitions the rows first (partition columns, then
+        these), so each output partition is written by few tasks in few files
+        while a large partition still spreads over several tasks."""
+        if partition_by and cluster_by:
+            df = df.repartitionByRange(*partition_by, *cluster_by)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
