@@ -3,7 +3,8 @@
 Kinds: ``not_null``, ``unique`` (nulls ignored; counts duplicated values),
 ``accepted_values`` (an optional ``where`` exempts rows such as a sentinel),
 ``relationships`` (non-null keys missing from the parent) and
-``expression_is_true`` (rows where the expression is false; null passes).
+``expression_is_true`` (rows where the expression is false; null passes) and
+``max_length`` (text longer than the declared width).
 
 ``run_checks`` fuses every row-level check of a table into one aggregate
 (one scan per table, ``count_if`` per check) and runs the set-level checks
@@ -23,6 +24,7 @@ UNIQUE = "unique"
 ACCEPTED = "accepted_values"
 RELATIONSHIPS = "relationships"
 EXPRESSION = "expression_is_true"
+MAX_LENGTH = "max_length"
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,8 @@ def _row_condition(c: Check, marker: str | None = None) -> F.Column:
         return ~F.expr(c.expression)
     if c.kind == RELATIONSHIPS:
         return F.col(c.column).isNotNull() & F.col(marker).isNull()
+    if c.kind == MAX_LENGTH:
+        return F.length(F.col(c.column)) > F.lit(c.values[0])
     raise ValueError(c.kind)
 
 
@@ -199,3 +203,24 @@ def mart_suite() -> list[Check]:
                           "transaction_status_key")
     out += _calendar_checks("dim_calendar", "date_key")
     return out
+
+
+def constraint_suite() -> list[Check]:
+    """Declared constraints of the staging and master-data tables: keys, widths
+    and allowed values (ledger ids fit 50 characters, codes 3, names 50)."""
+    out = [Check("ledger", NOT_NULL, c) for c in ("tx_id", "transaction_id", "sender_id", "receiver_id",
+                                                   "amount", "currency", "timestamp", "status")]
+    out += [Check("ledger", UNIQUE, "tx_id"), Check("ledger", UNIQUE, "transaction_id"),
+            Check("ledger", MAX_LENGTH, "transaction_id", (50,)),
+            Check("ledger", EXPRESSION, "amount", expression="amount > 0"),
+            Check("ledger", RELATIONSHIPS, "sender_id", parent="app_users", field="user_id"),
+            Check("ledger", RELATIONSHIPS, "receiver_id", parent="app_users", field="user_id")]
+    out += [Check("app_users", UNIQUE, "user_id")]
+    out += [Check("app_users", NOT_NULL, c) for c in ("user_id", "first_name", "last_name", "date_of_birth", "sex")]
+    out += [Check("app_users", MAX_LENGTH, c, (50,)) for c in ("first_name", "last_name")]
+    out += [Check("app_users", MAX_LENGTH, "sex", (1,))]
+    out += [Check("currencies", UNIQUE, "currency_code"), Check("currencies", MAX_LENGTH, "currency_code", (3,)),
+            Check("tx_statuses", UNIQUE, "transaction_status"),
+            Check("validation_rules", UNIQUE, "rule_type"),
+            Check("validation_rules", ACCEPTED, "violation_severity", ("low", "medium", "high", "critical"))]
+    return out

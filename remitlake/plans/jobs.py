@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.text import money_text
-from remitlake.operators.quality import mart_suite, run_checks, warehouse_suite
+from remitlake.operators.quality import constraint_suite, mart_suite, run_checks, warehouse_suite
 from remitlake.plans import loads as L
 from remitlake.plans import refresh as R
 from remitlake.plans import views as V
@@ -182,3 +182,11 @@ def export_transactions_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     write_csv(ledger, target)
     schema = ", ".join(f"{c} string" for c in CSV_HEADER)
     return spark.read.option("header", True).schema(schema).csv(target)
+
+
+def staging_checks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared constraints of the ledger and master data, one result per check."""
+    utc_session(spark)
+    tables = {t: read_input(spark, folder, t)
+              for t in ("ledger", "app_users", "currencies", "tx_statuses", "validation_rules")}
+    return run_checks(tables, constraint_suite())
