@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from remitlake.functions import checks as C
 from remitlake.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from remitlake.operators.rules import Rule, violations
-from remitlake.sources.schemas import FIELDS
 
 SCHEMA_ERROR = "schema_error"
 INTEGRITY_ERROR = "integrity_error"
@@ -165,5 +164,3 @@ def error_type(outcome: Column) -> Column:
     return F.when(outcome == SCHEMA_ERROR, F.lit(SCHEMA_ERROR)).when(outcome == INTEGRITY_ERROR,
                                                                      F.lit(INTEGRITY_ERROR))
 
-
-RAW_FIELDS = list(FIELDS)

@@ -250,3 +250,7 @@ def statuses_listing_report(spark, folder):
 def rules_listing_report(spark, folder):
     utc_session(spark)
     return R.listing(read_input(spark, folder, "validation_rules"), "id", cap=None)
+
+
+def load_throughput_report(spark, folder):
+    return R.load_throughput(_history(spark, folder))

@@ -288,3 +288,10 @@ CURRENCIES_LISTING = "SELECT * FROM currencies"
 STATUSES_LISTING = "SELECT * FROM tx_statuses"
 
 RULES_LISTING = "SELECT * FROM validation_rules"
+
+LOAD_THROUGHPUT = MART + """
+SELECT load_id, source_system_name, mode, total_rows, duration_seconds,
+       total_rows / CAST(duration_seconds AS DOUBLE) AS rows_per_second
+FROM history
+WHERE end_time IS NOT NULL AND duration_seconds > 0 AND total_rows IS NOT NULL
+ORDER BY load_id"""

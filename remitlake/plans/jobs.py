@@ -67,24 +67,6 @@ def file_load_all_or_nothing_job(spark: SparkSession, folder: str) -> DataFrame:
     return res.audit.select(*[c for c in FILE_AUDIT_COLUMNS if c != "source_system_id"])
 
 
-def accepted_by_load(store: Store, since_tx_id: int | None = None) -> DataFrame:
-    """Ledger rows the store's own loads added (visible, committed loads only)."""
-    led = L.read_ledger(store)
-    own = store.read_written("ledger")
-    if own is None:
-        return led.limit(0)
-    return led.join(own.select("load_id").distinct(), "load_id", "left_semi")
-
-
-def max_tx_id(ledger: DataFrame) -> int:
-    v = ledger.agg(F.max("tx_id")).first()[0]
-    return int(v) if v is not None else 0
-
-
-def today_utc() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 # ------------------------------------------------------------------ warehouse
 
 def _staging(spark: SparkSession, folder: str):

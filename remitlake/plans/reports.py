@@ -239,3 +239,13 @@ def transaction_filter_options(raw: DataFrame) -> DataFrame:
         "currency": F.col("currency"),
     })
 
+
+
+def load_throughput(history: DataFrame) -> DataFrame:
+    """Rows per second of every closed load with a recorded duration."""
+    closed = history.where(F.col("end_time").isNotNull() & (F.col("duration_seconds") > 0)
+                           & F.col("total_rows").isNotNull())
+    return closed.select(
+        "load_id", "source_system_name", "mode", "total_rows", "duration_seconds",
+        (F.col("total_rows") / F.col("duration_seconds").cast("double")).alias("rows_per_second"),
+    ).orderBy("load_id")

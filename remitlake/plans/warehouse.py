@@ -18,30 +18,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from remitlake.functions import dates as D
 from remitlake.sources import schemas as S
 from remitlake.sources.tables import Store, conform
 
-# Every warehouse and star-schema table a full refresh builds, in build order.
-DWH_TABLES = ("dwh_calendar", "dwh_users", "dwh_currencies", "dwh_transaction_statuses", "dwh_transactions")
-DM_TABLES = ("dim_calendar", "dim_user", "dim_currency", "dim_transaction_status", "fact_transaction")
-
-DWH_TRANSACTIONS = T.StructType([
-    T.StructField("tx_id", T.LongType()),
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("sender_id", T.LongType()),
-    T.StructField("receiver_id", T.LongType()),
-    T.StructField("amount", S.MONEY),
-    T.StructField("currency", T.StringType()),
-    T.StructField("transaction_datetime", T.TimestampType()),
-    T.StructField("transaction_date", T.DateType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("load_id", T.LongType()),
-])
-
-
 # ---------------------------------------------------------------- warehouse layer
 
 def calendar(spark: SparkSession, start: dt.date = D.CALENDAR_START, end: dt.date = D.CALENDAR_END) -> DataFrame:

@@ -49,6 +49,7 @@ CASES = [
     (D.loads_by_status_report, Q.LOADS_BY_STATUS),
     (D.load_details_report, Q.LOAD_DETAILS),
     (D.load_error_totals_report, Q.LOAD_ERROR_TOTALS),
+    (D.load_throughput_report, Q.LOAD_THROUGHPUT),
     (D.violations_by_load_report, Q.VIOLATIONS_BY_LOAD),
     (D.violation_listing_report, Q.VIOLATION_LISTING),
     (D.error_listing_report, Q.ERROR_LISTING),
