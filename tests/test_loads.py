@@ -213,3 +213,12 @@ def test_stream_restart_replays_without_duplicates(spark, streamed):
     _run_stream(spark, folder, store, source)
     ids = lambda s: sorted(r[0] for r in L.read_ledger(s).select("transaction_id").collect())
     assert ids(store) == ids(clean)
+
+
+def test_expand_deliveries_splits_hot_messages(spark):
+    df = spark.createDataFrame([("t", 0, 1, 1), ("t", 0, 2, 25), ("t", 1, 2, 3)],
+                               "topic string, partition int, offset long, n long")
+    out = SL.expand_deliveries(df, "n", "delivery", chunk=10).collect()
+    got = Counter((r["partition"], r["offset"]) for r in out)
+    assert got == {(0, 1): 1, (0, 2): 25, (1, 2): 3}
+    assert sorted(r["delivery"] for r in out if (r["partition"], r["offset"]) == (0, 2)) == list(range(1, 26))
