@@ -164,3 +164,12 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         return sorted((r["file_name"], r["line_number"], r["outcome"]) for r in
                       out.select("file_name", "line_number", "outcome").collect())
     assert run(1) == run(7)
+
+
+def test_dense_ordinal_numbers_in_order(spark):
+    import tempfile
+
+    from remitlake.operators.numbering import dense_ordinal
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
+    out = dense_ordinal(df, ["k"], "n", 100, tempfile.mkdtemp(prefix="ordinal-")).collect()
+    assert sorted((r["k"], r["n"]) for r in out) == [(k, 101 + k) for k in range(5000)]
