@@ -9,7 +9,6 @@ fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,11 +63,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, never-used folder below the shared root for one job run."""
-    root = shared_root(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, never-used folder below the shared root for one job run.
+
+    The root keeps its scheme, and the folder is made through Hadoop's file
+    system API, so any store that the cluster can write to will do.
+    """
+    path = f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(folder)
+    return system.makeQualified(folder).toString()
