@@ -18,8 +18,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+BLANK, NOT_BLANK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 WINDOW = 5
+PLACE_BITS = 24
 
 # Rule name -> SQL condition on the measurements under which a text fails.
 # A rule's bit is its place in this table; append new rules, never reorder.
@@ -39,48 +40,47 @@ POLICIES = {
 }
 
 
-def _repeat_words(words: Column, windows: Column) -> Column:
-    """Words inside five-word windows that occur at least twice in the text.
-
-    Equal windows are neighbours once (hash, place) pairs are sorted; the places
-    of such windows, sorted again, each add the words up to the next place, five
-    at most.  Texts whose windows all differ skip the sort.
-    """
-    def spans(places: Column) -> Column:
-        added = F.transform(places, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(places, i + 1) - p, F.lit(WINDOW))))
-        return F.aggregate(added, F.lit(0), lambda total, x: total + x)
-
-    def repeated(ranked: Column) -> Column:
-        return F.sort_array(F.filter(F.transform(ranked, lambda x, j: F.when(
-            (F.get(ranked, j - 1)["h"] == x["h"]) | (F.get(ranked, j + 1)["h"] == x["h"]), x["i"])),
-            lambda i: i.isNotNull()))
-
-    def bound(value: Column, body) -> Column:  # evaluate ``value`` once
-        return F.transform(F.array(value), body)[0]
-
-    ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-        bound(ranked, lambda r: bound(repeated(r), spans)))
-
-
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per text: its id and its measurements, all bigint."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    split = docs.select(F.col(id_col), text.alias("_text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"))
-    words = F.col("_words")
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))),
-                          lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)]))
-    lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    hashed = split.select(id_col, "_text", "_words", windows.alias("_windows"), lines.alias("_lines"))
-    return hashed.select(
+    """One row per text: its id and its measurements, all bigint.
+
+    ``n_repeat_words`` counts the words inside five-word windows that occur at
+    least twice in the text.  A window is its hash; the hash's upper bits and the
+    window's place share one number, so a plain sort puts equal windows side by
+    side.  Each place with an equal neighbour then adds the words up to the next
+    such place, five at most.  Texts whose windows all differ skip the sort.
+    Places take 24 bits: a text may have 16 million words.
+    """
+    places = (1 << PLACE_BITS) - 1
+    text, words, windows, ranked = F.col("_text"), F.col("_words"), F.col("_windows"), F.col("_ranked")
+    rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    rows = rows.select(id_col, "_text", F.filter(F.split("_text", BLANK + "+"), lambda w: w != "").alias("_words"))
+    rows = rows.select("*", F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))),
+        lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)])).alias("_windows"))
+    rows = rows.select("*", F.when(
+        F.size(F.array_distinct(windows)) < F.size(windows),
+        F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~places)).bitwiseOR(i.cast("long"))))).alias("_ranked"))
+
+    def same(x: Column, y: Column) -> Column:
+        return F.coalesce(F.shiftright(x.bitwiseXOR(y), PLACE_BITS) == 0, F.lit(False))
+
+    rows = rows.withColumn("_repeats", F.sort_array(F.transform(
+        F.filter(ranked, lambda x, j: same(x, F.get(ranked, j - 1)) | same(x, F.get(ranked, j + 1))),
+        lambda x: x.bitwiseAND(F.lit(places)))))
+    repeats = F.col("_repeats")
+    covered = F.aggregate(
+        F.transform(repeats, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(repeats, i + 1) - p, F.lit(WINDOW)))),
+        F.lit(0).cast("long"), lambda total, x: total + x)
+    lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(NOT_BLANK))
+    return rows.withColumn("_lines", lines).select(
         F.col(id_col),
-        F.size("_words").cast("long").alias("n_words"),
-        (F.char_length("_text") - F.regexp_count("_text", F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
-        F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.size(words).cast("long").alias("n_words"),
+        F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeat_words(words, F.col("_windows")).cast("long").alias("n_repeat_words"),
-        F.regexp_count("_text", F.lit("!")).cast("long").alias("n_exclamations"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
+        (F.char_length(text) - F.char_length(F.replace(text, F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
     )
 
 
