@@ -5,13 +5,20 @@ Every job takes the session and the folder that holds ``<name>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm import quality
+from remitlake.llm import archives, language, mixing, quality
+from remitlake.session import new_run_folder
+
+LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # Python workers look for this library where the calling process found it.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY_ROOT)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -22,3 +29,32 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~quality.rejected_by("2025-1") & ~base_failed).alias("kept"), "failures")
+
+
+def mixing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    mixed = mixing.mix_by_rank(_read(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"),
+                        "source", "repeats")
+
+
+def archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back and list what they hold of each page."""
+    pages, path = _read(spark, folder, "pages"), f"{new_run_folder(spark, 'archives')}/warc"
+    archives.write_archives(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), path)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    records = archives.read_archives(spark, path, payloads=False).where("problem is null")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
+
+
+def language_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang", (
+        F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))).alias("held_out"))
+    samples = language.learn(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "text", "held_out"), samples).select(
+        "doc_id", "held_out", "lang_pred", "score", "rejected")
