@@ -5,12 +5,13 @@ Every job takes the session and the folder that holds ``<name>.parquet``.
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm import archives, language, mixing, quality
+from remitlake.llm import archives, language, mixing, quality, similarity, tokens
 from remitlake.session import new_run_folder
 
 LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
@@ -58,3 +59,23 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
     samples = language.learn(docs.where("not held_out"))
     return language.identify(docs.select("doc_id", "text", "held_out"), samples).select(
         "doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def similarity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return similarity.similar_groups(_read(spark, folder, "documents"))
+
+
+def token_job(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write every document's token ids to files and digest what the files hold.
+
+    ``tokenizer`` is a tokenizer's JSON file; by default the byte-level BPE in the
+    folder that ``TOKENIZER_DIR`` names.
+    """
+    return _tokenized(_read(spark, folder, "documents"), tokenizer, end_id)
+
+
+def _tokenized(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame:
+    definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+    files = tokens.write_tokens(docs, f"{new_run_folder(docs.sparkSession, 'tokens')}/ids", definition, end_id)
+    return tokens.read_digests(docs.sparkSession, files)
