@@ -24,6 +24,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.llm.staging import staged
+
 VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
@@ -60,6 +62,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date
         {"digest": base32_sha1(F.col("payload")), "octets": F.octet_length("payload")})
     keep = (rows.where(F.col("octets") >= min_revisit_bytes).groupBy(F.col("digest").alias("_digest"))
             .agg(F.max("id").alias("kept"), F.count("*").alias("n")).where("n > 1"))
+    keep = staged(keep, "copies")  # its size is then known, and few copies don't make the payloads shuffle
     rows = rows.join(keep, (F.col("digest") == F.col("_digest")) & (F.col("octets") >= min_revisit_bytes), "left")
     revisit = F.coalesce(F.col("kept") > F.coalesce(F.col("id"), F.lit(-(1 << 63))), F.lit(False))
 
