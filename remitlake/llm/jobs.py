@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm import archives, language, mixing, quality, similarity, tokens
+from remitlake.llm import archives, language, licences, mixing, quality, similarity, tokens
 from remitlake.session import new_run_folder
 
 LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
@@ -79,3 +79,8 @@ def _tokenized(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame
     definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
     files = tokens.write_tokens(docs, f"{new_run_folder(docs.sparkSession, 'tokens')}/ids", definition, end_id)
     return tokens.read_digests(docs.sparkSession, files)
+
+
+def licence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(_read(spark, folder, "documents"))

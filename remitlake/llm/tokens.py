@@ -38,7 +38,7 @@ PLANES = 4
 CACHE_CHARS = 1 << 25
 # White space of the tokenizer's split pattern.  It never joins a character with
 # white space behind it, so texts can be cut there and equal pieces encoded once.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
