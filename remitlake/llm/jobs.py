@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm import archives, language, licences, mixing, quality, similarity, tokens
+from remitlake.llm import archives, decontamination, language, licences, mixing, quality, similarity, tokens
 from remitlake.session import new_run_folder
 
 LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
@@ -84,3 +84,8 @@ def _tokenized(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame
 def licence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licences.scan_licences(_read(spark, folder, "documents"))
+
+
+def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.find_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
