@@ -23,6 +23,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,13 @@ from tokenizers import Tokenizer
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
 PLANES = 4
-CACHE_CHARS = 1 << 25
-# White space of the tokenizer's split pattern.  It never joins a character with
-# white space behind it, so texts can be cut there and equal pieces encoded once.
+CACHED_PIECES = 1_000_000
+CACHED_CHARS = 64  # longer pieces are rare and not kept
+# White space of the tokenizer's split pattern.  It never joins a character with white
+# space behind it, nor a letter or digit with a mark behind it, so texts can be cut there
+# and equal pieces encoded once.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECE = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:_|[^\w{SPACE}])+[^\W_]*)|[{SPACE}]+")
 
 
 class Encoder:
@@ -54,17 +57,25 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        self.held = 0
 
     def __call__(self, text: str | None) -> np.ndarray:
         pieces = PIECE.findall(text or "")
-        if self.held > CACHE_CHARS:
-            self.known, self.held = {}, 0
+        if len(self.known) > CACHED_PIECES:
+            self.known = {}
         new = list(set(pieces).difference(self.known))
         for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(code.ids, np.uint32).tobytes()
-            self.held += len(piece)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
+        for piece in new:
+            if len(piece) > CACHED_CHARS:
+                del self.known[piece]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The process's encoder; tasks that run in one Python worker share what it has seen."""
+    return Encoder(definition)
 
 
 class Writer:
@@ -160,7 +171,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int) -> Da
         name = f"{uuid.uuid4().hex}.ids"
         for batch in batches:
             if batch.num_rows and writer is None:
-                encode = Encoder(shipped.value)
+                encode = encoder(shipped.value)
                 system.create_dir(folder)
                 writer = Writer(system.open_output_stream(f"{folder}/{name}"))
                 first = batch["doc_id"][0].as_py()
