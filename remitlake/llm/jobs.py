@@ -11,15 +11,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm import archives, decontamination, language, licences, mixing, quality, similarity, tokens
+from remitlake.llm import archives, decontamination, language, licences, mixing, quality, similarity, tokens, wrappers
+from remitlake.llm.staging import ship_library
 from remitlake.session import new_run_folder
 
-LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
-
-
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    # Python workers look for this library where the calling process found it.
-    spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY_ROOT)
+    ship_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -72,10 +69,11 @@ def token_job(spark: SparkSession, folder: str, tokenizer: str | None = None, en
     ``tokenizer`` is a tokenizer's JSON file; by default the byte-level BPE in the
     folder that ``TOKENIZER_DIR`` names.
     """
-    return _tokenized(_read(spark, folder, "documents"), tokenizer, end_id)
+    return tokenized(_read(spark, folder, "documents"), tokenizer, end_id)
 
 
-def _tokenized(docs: DataFrame, tokenizer: str | None, end_id: int) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """``token_job`` for any table of documents."""
     definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
     files = tokens.write_tokens(docs, f"{new_run_folder(docs.sparkSession, 'tokens')}/ids", definition, end_id)
     return tokens.read_digests(docs.sparkSession, files)
@@ -89,3 +87,8 @@ def licence_job(spark: SparkSession, folder: str) -> DataFrame:
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.find_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def article_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.extract_articles(_read(spark, folder, "pages"))

@@ -86,13 +86,14 @@ class Classifier:
         return self.languages[sizes[0][1]], 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
 
 
-def identify(docs: DataFrame, samples: Mapping[str, bytes], min_margin: float = 0.0) -> DataFrame:
+def identify(docs: DataFrame, samples: Mapping[str, bytes], min_margin: float = 0.01, min_bytes: int = 200) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1, the margin) and ``rejected`` to ``docs``.
 
     Only ``text`` is looked at.  A null text or one without letters is ``und``
     with score 0 and rejected; so is everything when no language was learned.
-    Other texts are rejected when their margin is below ``min_margin``.  Columns
-    of ``docs`` with these three names are replaced.
+    Other texts are rejected when their margin is below ``min_margin``, unless they
+    are shorter than ``min_bytes``: a few words always leave a narrow margin.
+    Columns of ``docs`` with these three names are replaced.
     """
     added = ("lang_pred", "score", "rejected")
     kept = docs.drop(*added)
@@ -101,10 +102,13 @@ def identify(docs: DataFrame, samples: Mapping[str, bytes], min_margin: float =
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = Classifier(samples)
         for batch in batches:
-            found = [classify(text.as_py()) for text in batch.column(names.index("text"))]
+            texts = [text.as_py() for text in batch.column(names.index("text"))]
+            found = [classify(text) for text in texts]
+            rejected = [lang == UNKNOWN or score < min_margin and len(text.encode("utf-8", "replace")) >= min_bytes
+                        for text, (lang, score) in zip(texts, found)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([lang for lang, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64()),
-                 pa.array([lang == UNKNOWN or s < min_margin for lang, s in found], pa.bool_())],
+                 pa.array(rejected, pa.bool_())],
                 names=[*names, *added])
 
     schema = T.StructType([*kept.schema.fields, *T.StructType.fromDDL("lang_pred string, score double, rejected boolean")])

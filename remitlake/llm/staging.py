@@ -7,10 +7,22 @@ twice is computed once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.session import new_run_folder
 
+LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers look for this library where the calling process found it.
+
+    On a cluster without a common file system, install it on the executors.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY_ROOT)
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the session's ``spark.checkpoint.dir`` and read it back."""
