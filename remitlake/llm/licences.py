@@ -73,7 +73,8 @@ def find_passages(docs: DataFrame, templates: Sequence[tuple[str, str]], max_shi
     known = known.select("template", "label", "length", F.col("g.place").alias("there"), "g.gram")
 
     every = docs.select("doc_key", F.explode(F.concat(_grams(F.col("words"), SHORT), _grams(F.col("words"), LONG))).alias("g"))
-    hits = every.select("doc_key", F.col("g.place").alias("here"), "g.gram").join(known, "gram")
+    # Templates come from the caller's memory, so their places are few enough for every task.
+    hits = every.select("doc_key", F.col("g.place").alias("here"), "g.gram").join(F.broadcast(known), "gram")
     diagonals = hits.groupBy("doc_key", "template", "label", "length", (F.col("here") - F.col("there")).alias("start")).agg(
         F.collect_set("there").alias("found"))
 
