@@ -30,9 +30,10 @@ STATUSES = ["pending", "completed", "failed"]
 ID_PATTERN = r"^tx[0-9]+\z"
 PARTY_PATTERN = r"^\s*\+?[0-9]+(\.0*)?\s*\z"
 AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
-ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
                r"([Zz]|[+-][0-9]{2}:?[0-9]{2})?\z")
-EPOCH_PATTERN = r"^[+-]?[0-9]{1,11}\z"
+EPOCH_PATTERN = r"^[+-]?[0-9]+\z"
+MAX_EPOCH = 9_223_372_036_854  # seconds that a timestamp can hold
 
 MAX_WHOLE_DIGITS = 16
 MAX_DECIMALS = 2
@@ -94,17 +95,18 @@ def check_amount(c: Column, parsed: Column | None = None, whole: Column | None =
 
 def check_currency(c: Column) -> Column:
     return _required(c, F.when(~c.isin(CURRENCIES),
-                               F.concat(F.lit("Value error, Currency "), c, F.lit(" is not supported."))))
+                               F.concat(F.lit("unsupported currency "), c)))
 
 
 def check_status(c: Column) -> Column:
     return _required(c, F.when(~c.isin(STATUSES),
-                               F.concat(F.lit("Value error, Invalid Transaction Status: "), c)))
+                               F.concat(F.lit("unknown payment status "), c)))
 
 
 def parse_timestamp(c: Column) -> Column:
     iso = F.when(c.rlike(ISO_PATTERN), F.upper(c).try_cast("timestamp"))
-    epoch = F.when(c.rlike(EPOCH_PATTERN), F.timestamp_seconds(c.try_cast("bigint")))
+    seconds = F.when(c.rlike(EPOCH_PATTERN), c.try_cast("bigint"))
+    epoch = F.timestamp_seconds(F.when(seconds.between(-MAX_EPOCH, MAX_EPOCH), seconds))
     return F.coalesce(iso, epoch)
 
 
@@ -114,7 +116,7 @@ def check_timestamp(c: Column, parsed: Column | None = None) -> Column:
 
 
 def check_distinct_parties(sender: Column, receiver: Column) -> Column:
-    return F.when(sender == receiver, F.lit("Value error, Sender and Receiver cannot be the same User."))
+    return F.when(sender == receiver, F.lit("sender and receiver are the same user"))
 
 
 # Field -> check, in the record's field order.

@@ -12,10 +12,8 @@ One classifier serves file loads and stream flushes:
 
 Outcome per record: ``schema_error``, ``integrity_error`` or ``accepted``.
 
-The duplicate check against the ledger scans only the ledger's id column.
-When the input's distinct ids are few enough they are broadcast into that
-scan, so the ledger is never shuffled; otherwise both sides shuffle on the
-id.  First-claim ranking aggregates the minimum input position per id (a
+The duplicate check against the ledger scans only the ledger's id column; Spark
+broadcasts the input's distinct ids into that scan while they are small.  First-claim ranking aggregates the minimum input position per id (a
 partial aggregate, safe for a hot id) and joins it back, instead of a window
 that would put all records of one id in one task.
 """
@@ -28,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions import checks as C
-from remitlake.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from remitlake.operators.rules import Rule, violations
 
 SCHEMA_ERROR = "schema_error"
@@ -83,11 +80,10 @@ def validate(raw: DataFrame) -> DataFrame:
     return out.drop(*helpers)
 
 
-def taken_ids(ledger_ids: DataFrame, candidate_ids: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def taken_ids(ledger_ids: DataFrame, candidate_ids: DataFrame) -> DataFrame:
     """The candidate ids already present in the ledger (distinct ``transaction_id``)."""
-    cands = candidate_ids.select("transaction_id").distinct()
-    return ledger_ids.select("transaction_id").join(checked_broadcast(cands, limit), "transaction_id",
-                                                    "left_semi").distinct()
+    candidates = candidate_ids.select("transaction_id").distinct()
+    return ledger_ids.select("transaction_id").join(candidates, "transaction_id", "left_semi").distinct()
 
 
 def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: DataFrame,

@@ -1,21 +1,10 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Master-data tables at or below this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting it; beyond ``max_rows`` the
-    hint is left off so the planner falls back to a shuffle join (with AQE
-    splitting skewed partitions)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.

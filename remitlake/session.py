@@ -16,9 +16,13 @@ from pyspark.sql import SparkSession
 
 
 def utc_session(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, which every date derivation assumes."""
+    """Pin the session time zone to UTC, which every date derivation assumes.
+
+    A JSON object that repeats a key counts with the key's last value.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -14,23 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.operators.joins import checked_broadcast
 from remitlake.sources.schemas import FIELDS
 
-# One CSV field: a quoted run (with doubled quotes) or an unquoted run, each
-# preceded by the start of the record or a comma.
-FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-QUOTED_RE = r'(?s)^"(.*)"\z'
-
-# Files with at most this many headers are joined to their data lines by broadcast.
-HEADER_BROADCAST_LIMIT = 200_000
+# One CSV field behind a comma: a quoted run (with doubled quotes) and whatever
+# follows it, or an unquoted run.  A quote that never closes takes the whole rest.
+# The possessive quantifiers keep the match in constant stack, however long a field is.
+FIELD_RE = r'(?s),("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+|\z)|[^,]*+)'
+QUOTED_RE = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)\z'
 
 
 def split_fields(line: Column) -> Column:
-    """The record's fields as ``array<string>``, quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_RE), 1)
-    return F.transform(raw, lambda x: F.when(
-        x.rlike(QUOTED_RE), F.regexp_replace(F.regexp_extract(x, QUOTED_RE, 1), '""', '"')).otherwise(x))
+    """The record's fields as ``array<string>``: quotes removed, text behind a closing quote kept."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_RE), 1)
+    return F.transform(raw, lambda x: F.when(x.startswith('"'), F.concat(
+        F.replace(F.regexp_extract(x, QUOTED_RE, 1), F.lit('""'), F.lit('"')), F.regexp_extract(x, QUOTED_RE, 2))).otherwise(x))
 
 
 def bind_records(lines: DataFrame) -> DataFrame:
@@ -44,7 +41,7 @@ def bind_records(lines: DataFrame) -> DataFrame:
     headers = split.where(F.col("line_number") == 1).select(
         "file_name", F.transform("fields", lambda x: F.trim(x)).alias("header"))
     data = split.where(F.col("line_number") > 1)
-    bound = data.join(checked_broadcast(headers, HEADER_BROADCAST_LIMIT), "file_name", "left")
+    bound = data.join(headers, "file_name", "left")
     fields = [F.get(F.col("fields"), F.array_position(F.col("header"), name).cast("int") - 1).alias(name)
               for name in FIELDS]
     n_fields, n_header = F.size("fields"), F.size("header")

@@ -47,7 +47,7 @@ def test_valid_records(spark, changes):
 
 
 @pytest.mark.parametrize("changes,field", [
-    ({"receiver_id": "1"}, "Sender and Receiver cannot be the same User"),
+    ({"receiver_id": "1"}, "sender and receiver are the same user"),
     ({"currency": "ABC"}, "currency"), ({"currency": "usd"}, "currency"), ({"currency": "EURO"}, "currency"),
     ({"currency": "Hong Kong Dollar"}, "currency"), ({"currency": "USD "}, "currency"),
     ({"amount": "-10.00"}, "amount"), ({"amount": "0"}, "amount"), ({"amount": "12345678901234567.12"}, "amount"),
