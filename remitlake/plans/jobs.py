@@ -118,7 +118,7 @@ def seed_master_data(store: Store, users: DataFrame, currencies: DataFrame, stat
     spark = store.spark
     store.create_layers()
     systems = V.source_systems(spark).withColumn(
-        "created_at", F.lit(created_at or dt.datetime(2025, 1, 1)).cast("timestamp"))
+        "created_at", F.lit(created_at or dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp"))
     store.overwrite(systems, "source_systems")
     store.overwrite(conform(rules, S.RULES), "validation_rules")
     store.overwrite(conform(users, S.USERS), "app_users")
@@ -153,7 +153,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         "transaction_id", F.col("sender_id").cast("string"), F.col("receiver_id").cast("string"),
         money_text(F.col("amount")).alias("amount"), "currency",
         F.date_format(F.col("timestamp"), CSV_TIMESTAMP).alias("timestamp"), "status")
-    out.write.option("header", True).csv(path)
+    out.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def export_transactions_csv_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ written under its own ``load_id`` partition.
 
 Commit protocol (one writer assumed): a load first gets an ``in_progress``
 audit row; its ledger, error and violation rows are then written to its
-``load_id`` partitions; its closing audit row is written last.  Readers see a
-load's ledger rows only once the closing row exists, so a crash leaves
+``load_id`` partitions; its closing audit row is written last.  Readers
+(``read_closed``) see a load's rows only once the closing row exists, so a crash leaves
 nothing visible, and a rerun skips the files whose load closed and loads the
 interrupted one afresh under a new id.
 
@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,21 +56,26 @@ def committed_load_ids(store: Store) -> DataFrame:
     return audit.where(F.col("end_time").isNotNull()).select("load_id").distinct()
 
 
-def read_ledger(store: Store) -> DataFrame:
-    """The visible ledger: base rows plus rows of committed loads."""
-    base = None
-    if "ledger" in store.base:
-        base = conform(store.spark.read.parquet(store.base["ledger"]), S.LEDGER)
-    own = store.read_written("ledger")
+def read_closed(store: Store, table: str) -> DataFrame:
+    """What readers may see of an output table: base rows and rows of loads that closed."""
+    schema = store.schema(table)
+    parts = []
+    if table in store.base:
+        parts.append(conform(store.spark.read.parquet(store.base[table]), schema))
+    own = store.read_written(table)
     if own is not None:
-        own = own.join(committed_load_ids(store), "load_id", "left_semi")
-    parts = [p for p in (base, own) if p is not None]
-    if not parts:
-        return store.spark.createDataFrame([], S.LEDGER)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(conform(own.join(committed_load_ids(store), "load_id", "left_semi"), schema))
+    return reduce(DataFrame.unionByName, parts) if parts else store.spark.createDataFrame([], schema)
+
+
+def read_ledger(store: Store) -> DataFrame:
+    """The visible ledger."""
+    return read_closed(store, "ledger")
+
+
+def utc_now() -> dt.datetime:
+    """The current instant; it carries its zone, so Spark stores it alike on any machine."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _max_or_zero(df: DataFrame, col: str) -> int:
@@ -165,7 +171,7 @@ def _pending_files(store: Store, lines: DataFrame, mode: str, max_files: int | N
 
 def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFrame,
                mode: str = LOAD_VALID, max_files: int | None = None,
-               clock=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+               clock=utc_now,
                after_outputs=None) -> FileLoadResult:
     """Load every pending file of ``lines`` (``file_name, line_number, line``) into ``store``.
 

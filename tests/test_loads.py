@@ -126,12 +126,14 @@ def test_crashed_load_leaves_nothing_visible(spark, small_dir):
         raise Stop()
     with pytest.raises(Stop):
         L.load_files(store, lines, users, rules, max_files=2, after_outputs=stop)
-    assert L.read_ledger(store).count() == read_input(spark, small_dir, "ledger").count()
+    for table in ("ledger", "load_errors", "flagged_payments"):
+        assert L.read_closed(store, table).count() == read_input(spark, small_dir, table).count()
     J.run_file_load(spark, small_dir, store)
     clean = _store(spark, small_dir, "clean")
     J.run_file_load(spark, small_dir, clean)
-    ids = lambda s: sorted(r[0] for r in L.read_ledger(s).select("transaction_id").collect())
-    assert ids(store) == ids(clean)
+    for table, column in (("ledger", "transaction_id"), ("load_errors", "error"), ("flagged_payments", "transaction_id")):
+        once, again = (sorted(str(r[0]) for r in L.read_closed(s, table).select(column).collect()) for s in (clean, store))
+        assert once == again
 
 
 # ------------------------------------------------------------------ stream
@@ -211,8 +213,9 @@ def test_stream_restart_replays_without_duplicates(spark, streamed):
     store = _store(spark, folder, "restart")
     _run_stream(spark, folder, store, source, crash_at=1)
     _run_stream(spark, folder, store, source)
-    ids = lambda s: sorted(r[0] for r in L.read_ledger(s).select("transaction_id").collect())
-    assert ids(store) == ids(clean)
+    for table, column in (("ledger", "transaction_id"), ("load_errors", "error"), ("flagged_payments", "transaction_id")):
+        once, again = (sorted(str(r[0]) for r in L.read_closed(s, table).select(column).collect()) for s in (clean, store))
+        assert once == again
 
 
 def test_expand_deliveries_splits_hot_messages(spark):
