@@ -19,7 +19,7 @@ from remitlake.session import utc_session
 from remitlake.sources.tables import read_input
 
 # Reporting instant (UTC) of the delivered data, and its calendar day.
-REPORT_AS_OF = dt.datetime(2025, 12, 20, 12, 0, 0)
+REPORT_AS_OF = dt.datetime(2025, 12, 20, 12, tzinfo=dt.timezone.utc)
 REPORT_TODAY = REPORT_AS_OF.date()
 
 
@@ -30,10 +30,14 @@ def load_mart(spark: SparkSession, folder: str, as_of: dt.date = REPORT_TODAY) -
                             as_of)
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
+def _payments(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Warehouse payments and the users to name their parties with."""
     utc_session(spark)
-    return V.transactions_raw(dwh_transactions(read_input(spark, folder, "ledger")),
-                              read_input(spark, folder, "app_users"))
+    return dwh_transactions(read_input(spark, folder, "ledger")), read_input(spark, folder, "app_users")
+
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return V.transactions_raw(*_payments(spark, folder))
 
 
 def _view(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,11 +149,11 @@ def busiest_days_report(spark, folder):
 
 
 def transaction_details_report(spark, folder):
-    return R.transaction_details(_raw(spark, folder))
+    return R.transaction_details(*_payments(spark, folder))
 
 
 def previous_day_transactions_report(spark, folder):
-    return R.previous_day_transactions(_raw(spark, folder), REPORT_TODAY)
+    return R.previous_day_transactions(*_payments(spark, folder), REPORT_TODAY)
 
 
 def filter_options_report(spark, folder):

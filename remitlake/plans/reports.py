@@ -61,9 +61,8 @@ STATUS_COLUMNS = {"completed": "completed", "pending": "pending", "failed": "fai
                   "not_available": D.UNKNOWN_TEXT}
 
 
-def daily_status(view: DataFrame, cap: int = 50_000) -> DataFrame:
-    wide = pivot_counts(view, "date", "transaction_status", STATUS_COLUMNS)
-    return top_rows(wide, [F.col("date").asc()], cap)
+def daily_status(view: DataFrame) -> DataFrame:
+    return pivot_counts(view, "date", "transaction_status", STATUS_COLUMNS).orderBy("date")
 
 
 def weekday_volume(view: DataFrame) -> DataFrame:
@@ -90,12 +89,18 @@ def _detail_order() -> list[F.Column]:
     return [F.col("transaction_datetime").desc(), F.col("transaction_id").asc()]
 
 
-def transaction_details(raw: DataFrame, size: int = 50, number: int = 1) -> DataFrame:
-    return page(raw, _detail_order(), size, number)
+def _named_page(payments: DataFrame, users: DataFrame, size: int, number: int = 1) -> DataFrame:
+    """One page of warehouse payments; only its rows look up their parties' names."""
+    rows = page(payments, _detail_order(), size, number)
+    return V.transactions_raw(rows, users, "total_rows").orderBy(*_detail_order())
 
 
-def previous_day_transactions(raw: DataFrame, today: dt.date, size: int = 50) -> DataFrame:
-    return page(in_period(raw, "transaction_date", "Last day", today), _detail_order(), size)
+def transaction_details(payments: DataFrame, users: DataFrame, size: int = 50, number: int = 1) -> DataFrame:
+    return _named_page(payments, users, size, number)
+
+
+def previous_day_transactions(payments: DataFrame, users: DataFrame, today: dt.date, size: int = 50) -> DataFrame:
+    return _named_page(in_period(payments, "transaction_date", "Last day", today), users, size)
 
 
 # ------------------------------------------------------------ users dashboard
@@ -107,7 +112,7 @@ def _names(mart: Mart) -> DataFrame:
 def _by_party(mart: Mart, key_cols: list[str], extra_keys: list[str] | None = None,
               sums: dict[str, str] | None = None) -> DataFrame:
     """Aggregate the fact per key columns (plus currency code or date), counting rows."""
-    f = mart.fact
+    f = mart.payments
     keys = list(key_cols) + list(extra_keys or [])
     if "currency_code" in keys:
         f = f.join(V._currency(mart), "currency_key")
@@ -118,8 +123,11 @@ def _by_party(mart: Mart, key_cols: list[str], extra_keys: list[str] | None = No
 
 
 def _name_of(df: DataFrame, names: DataFrame, key: str, as_name: str, attr: str = "name") -> DataFrame:
-    n = names.select(F.col("user_key").alias(key), F.col(attr).alias(as_name))
-    return df.join(n, key).drop(key)
+    """Replace a party key of grouped rows by an attribute; keys without a user get the unknown user's."""
+    known = names.select(F.col("user_key").alias("_known"))
+    keyed = df.join(known, F.col(key) == F.col("_known"), "left").withColumn(
+        key, F.coalesce("_known", F.lit(D.UNKNOWN_ID).cast("bigint"))).drop("_known")
+    return keyed.join(names.select(F.col("user_key").alias(key), F.col(attr).alias(as_name)), key).drop(key)
 
 
 def top_senders(mart: Mart, cap: int = 10_000) -> DataFrame:

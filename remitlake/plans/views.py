@@ -80,15 +80,15 @@ def transaction_parties(mart: Mart) -> DataFrame:
     )
 
 
-def transactions_raw(dwh_tx: DataFrame, users: DataFrame) -> DataFrame:
-    """Warehouse payments with party names (null when the id has no user)."""
+def transactions_raw(dwh_tx: DataFrame, users: DataFrame, *more: str) -> DataFrame:
+    """Warehouse payments with party names (null when the id has no user) and any ``more`` of their columns."""
     names = users.select("user_id", display_name(F.col("first_name"), F.col("last_name")).alias("name"))
     s = names.select(F.col("user_id").alias("_s"), F.col("name").alias("sender"))
     r = names.select(F.col("user_id").alias("_r"), F.col("name").alias("receiver"))
     t = (dwh_tx.join(s, dwh_tx["sender_id"] == s["_s"], "left")
          .join(r, dwh_tx["receiver_id"] == r["_r"], "left"))
     return t.select("transaction_id", "transaction_date", "transaction_datetime", "sender", "receiver",
-                    "status", "currency", "amount", "load_id")
+                    "status", "currency", "amount", "load_id", *more)
 
 
 def currency_distribution(mart: Mart) -> DataFrame:

@@ -123,12 +123,14 @@ def with_unknown_member(dim: DataFrame, values: dict) -> DataFrame:
 
 def fact_transaction(tx: DataFrame, dim_user_df: DataFrame, dim_currency_df: DataFrame,
                      dim_status_df: DataFrame, cal_start: dt.date = D.CALENDAR_START,
-                     cal_end: dt.date = D.CALENDAR_END) -> DataFrame:
+                     cal_end: dt.date = D.CALENDAR_END, check_parties: bool = True) -> DataFrame:
     """One row per warehouse payment with keys into the four dimensions.
 
     The date key needs no join: the calendar is the contiguous range
     ``cal_start..cal_end``, so a range test gives the same key.  The two user
     lookups only need the set of user keys, so they join a single key column.
+    Without ``check_parties`` the party keys are the payments' own user ids, known
+    or not; reports that aggregate first look users up in the grouped rows.
     """
     # Distinct keys: the lookups cannot repeat a payment, and a lookup whose
     # key no report reads is removed by the optimizer.
@@ -139,10 +141,13 @@ def fact_transaction(tx: DataFrame, dim_user_df: DataFrame, dim_currency_df: Dat
            .select("currency_key", F.col("currency_code").alias("_cc")))
     sts = (dim_status_df.where(F.col("transaction_status_key") != D.UNKNOWN_ID)
            .select("transaction_status_key", F.col("transaction_status").alias("_ts")))
+    if check_parties:
+        parties = (tx.join(senders, tx["sender_id"] == senders["_sender_key"], "left")
+                   .join(receivers, tx["receiver_id"] == receivers["_receiver_key"], "left"))
+    else:
+        parties = tx.withColumns({"_sender_key": F.col("sender_id"), "_receiver_key": F.col("receiver_id")})
     out = (
-        tx.join(senders, tx["sender_id"] == senders["_sender_key"], "left")
-        .join(receivers, tx["receiver_id"] == receivers["_receiver_key"], "left")
-        .join(cur, tx["currency"] == cur["_cc"], "left")
+        parties.join(cur, tx["currency"] == cur["_cc"], "left")
         .join(sts, tx["status"] == sts["_ts"], "left")
     )
     return out.select(
@@ -159,13 +164,18 @@ def fact_transaction(tx: DataFrame, dim_user_df: DataFrame, dim_currency_df: Dat
 
 @dataclass
 class Mart:
-    """The star schema as DataFrames."""
+    """The star schema as DataFrames.
+
+    ``payments`` is the fact for reports that aggregate before they look users up:
+    its party keys may lack a user.
+    """
 
     fact: DataFrame
     dim_user: DataFrame
     dim_currency: DataFrame
     dim_transaction_status: DataFrame
     dim_calendar: DataFrame
+    payments: DataFrame
 
 
 @dataclass
@@ -190,7 +200,8 @@ def build_mart(wh: Warehouse, as_of: dt.date) -> Mart:
     dc = dim_currency(wh.currencies)
     ds = dim_transaction_status(wh.statuses)
     fact = fact_transaction(wh.transactions, du, dc, ds)
-    return Mart(fact, du, dc, ds, dim_calendar(wh.calendar))
+    payments = fact_transaction(wh.transactions, du, dc, ds, check_parties=False)
+    return Mart(fact, du, dc, ds, dim_calendar(wh.calendar), payments)
 
 
 def mart_from_tables(spark: SparkSession, ledger: DataFrame, users: DataFrame, currencies: DataFrame,
@@ -211,10 +222,11 @@ def read_warehouse(store: Store) -> Warehouse:
 
 def read_mart(store: Store) -> Mart:
     sp = store.spark
-    return Mart(sp.read.parquet(store.path("dm/fact_transaction")), sp.read.parquet(store.path("dm/dim_user")),
+    fact = sp.read.parquet(store.path("dm/fact_transaction"))
+    return Mart(fact, sp.read.parquet(store.path("dm/dim_user")),
                 sp.read.parquet(store.path("dm/dim_currency")),
                 sp.read.parquet(store.path("dm/dim_transaction_status")),
-                sp.read.parquet(store.path("dm/dim_calendar")))
+                sp.read.parquet(store.path("dm/dim_calendar")), fact)
 
 
 def write_warehouse(store: Store, wh: Warehouse) -> None:

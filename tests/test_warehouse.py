@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 from decimal import Decimal
 
 import pytest
@@ -19,6 +20,8 @@ from remitlake.plans import jobs as J
 from remitlake.plans import refresh as R
 from remitlake.plans import views as V
 from remitlake.plans import warehouse as W
+from remitlake.plans.dashboard import REPORT_AS_OF
+from remitlake.plans.loads import utc_now
 from remitlake.sources import schemas as S
 from remitlake.sources.messages import decode_messages, payment_messages
 from remitlake.sources.tables import Store, read_input
@@ -92,7 +95,7 @@ def test_top_days_keeps_ties_and_net_flow_drops_one_sided_users(spark):
     top = {r["date"].day: r["dr"] for r in V.top_days(mart).collect()}
     assert top == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
     flow = {(r["user_key"], r["currency_code"]): r["net_flow"] for r in
-            V.net_flow(mart, dt.datetime(2025, 12, 20, 12)).collect()}
+            V.net_flow(mart, dt.datetime(2025, 12, 20, 12, tzinfo=dt.timezone.utc)).collect()}
     sent_by_1 = Decimal("10.00") * len(days)
     assert flow == {(1, "USD"): Decimal("10.00") - sent_by_1, (2, "USD"): sent_by_1 - Decimal("3.00")}
 
@@ -206,3 +209,17 @@ def test_csv_export_round_trips(spark, small_dir):
     orig = ledger.select("transaction_id", "sender_id", "receiver_id", "amount", "currency", "timestamp", "status")
     assert back.exceptAll(orig).count() == 0
     assert out.where(~F.col("amount").rlike(r"^-?[0-9]+\.[0-9]{2}$")).count() == 0
+
+
+def test_instants_do_not_depend_on_the_machine_zone(spark, monkeypatch):
+    stored = set()
+    try:
+        for zone in ("UTC", "Pacific/Auckland"):
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            stored.add(spark.range(1).select(F.unix_seconds(F.lit(REPORT_AS_OF))).first()[0])
+            assert abs(spark.range(1).select(F.unix_seconds(F.lit(utc_now()))).first()[0] - time.time()) < 600
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert stored == {int(REPORT_AS_OF.timestamp())}
