@@ -3,8 +3,8 @@
 ``generate_transactions`` builds a table of ``rows`` payments with ids
 ``tx1..txN`` as a distributed job: every field is drawn from a hash of
 ``(seed, row id, field)``, so the output does not depend on how Spark
-partitions the work.  Each field is either uniform or skewed like real
-traffic (shares below).  Write the result with ``plans.jobs.write_csv`` to
+partitions the work.  ``skew`` bends every draw towards the first values, so
+few senders, currencies and small amounts make most payments.  Write the result with ``plans.jobs.write_csv`` to
 get payment files, or encode it with ``sources.messages.payment_messages``.
 """
 
@@ -18,16 +18,6 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.checks import CURRENCIES, STATUSES
 
-# Skewed shares of the drawn values, in percent.
-SKEWED_CURRENCIES = [("PHP", 40), ("HKD", 30), ("USD", 20), ("GBP", 5), ("EUR", 5)]
-SKEWED_STATUSES = [("completed", 85), ("pending", 10), ("failed", 5)]
-# Senders 1..10 with their shares of all payments.
-SKEWED_SENDERS = [(1, 10), (2, 16), (3, 13), (4, 9), (5, 6), (6, 10), (7, 8), (8, 6), (9, 10), (10, 12)]
-# Skewed amounts: 98% between 1 and 10,000, the rest between 10,001 and 20,000.
-SKEWED_AMOUNT_SMALL_SHARE = 0.98
-SKEWED_AMOUNT_SMALL = (1, 10_000)
-SKEWED_AMOUNT_LARGE = (10_001, 20_000)
-
 _MANTISSA = (1 << 53) - 1
 
 
@@ -37,52 +27,35 @@ def uniform(seed: int, row: Column, field: str) -> Column:
     return (h.bitwiseAND(F.lit(_MANTISSA))).cast("double") / float(1 << 53)
 
 
-def weighted_choice(u: Column, weighted: Sequence[tuple]) -> Column:
-    """The value whose cumulative share interval holds draw ``u``."""
-    total = float(sum(w for _, w in weighted))
-    expr, cum = None, 0.0
-    for value, w in weighted[:-1]:
-        cum += w / total
-        expr = F.when(u < cum, F.lit(value)) if expr is None else expr.when(u < cum, F.lit(value))
-    last = F.lit(weighted[-1][0])
-    return last if expr is None else expr.otherwise(last)
-
-
-def _between(u: Column, low: float, high: float) -> Column:
-    return F.round(F.lit(low) + u * F.lit(high - low), 2).cast("decimal(18,2)")
+def _pick(draw: Column, values: Sequence[str]) -> Column:
+    """The value at the drawn share of the list."""
+    return F.element_at(F.array(*map(F.lit, values)), F.floor(draw * len(values)).cast("int") + 1)
 
 
 def generate_transactions(spark: SparkSession, rows: int, min_amount: float = 1.0, max_amount: float = 10_000.0,
                           start: dt.date = dt.date(2025, 1, 1), end: dt.date = dt.date(2025, 12, 31),
-                          people: int = 10, seed: int = 0, skew: bool = False) -> DataFrame:
+                          people: int = 10, seed: int = 0, skew: float = 0.0) -> DataFrame:
     """``rows`` payments with the seven record fields, typed.
 
-    Uniform mode: senders and receivers uniform in ``1..people``, amounts
-    uniform in ``[min_amount, max_amount]``, currencies and statuses uniform.
-    Skewed mode draws senders (users 1..10), amounts, currencies and statuses
-    from the skewed shares.  Receivers always differ from senders; times are
-    uniform between the two dates at midnight UTC.
+    Senders and receivers are ``1..people``, amounts lie in ``[min_amount,
+    max_amount]``.  With ``skew`` 0 all values are equally likely; otherwise a
+    draw ``u`` counts as ``u ** (1 + skew)``, which gives the first tenth of the
+    senders ``0.1 ** (1 / (1 + skew))`` of all payments.  Receivers always differ
+    from senders; times are uniform between the two dates at midnight UTC.
     """
     if people < 2:
         raise ValueError("payments need at least two people")
     ids = spark.range(rows)
     row = F.col("id")
-    if skew:
-        sender = weighted_choice(uniform(seed, row, "sender"), SKEWED_SENDERS).cast("bigint")
-        n_people = max(people, len(SKEWED_SENDERS))
-        small = uniform(seed, row, "amount_band") < SKEWED_AMOUNT_SMALL_SHARE
-        amount = F.when(small, _between(uniform(seed, row, "amount"), *SKEWED_AMOUNT_SMALL)) \
-            .otherwise(_between(uniform(seed, row, "amount"), *SKEWED_AMOUNT_LARGE))
-        currency = weighted_choice(uniform(seed, row, "currency"), SKEWED_CURRENCIES)
-        status = weighted_choice(uniform(seed, row, "status"), SKEWED_STATUSES)
-    else:
-        n_people = people
-        sender = (F.floor(uniform(seed, row, "sender") * people) + 1).cast("bigint")
-        amount = _between(uniform(seed, row, "amount"), min_amount, max_amount)
-        currency = weighted_choice(uniform(seed, row, "currency"), [(c, 1) for c in CURRENCIES])
-        status = weighted_choice(uniform(seed, row, "status"), [(s, 1) for s in STATUSES])
-    shift = (F.floor(uniform(seed, row, "receiver") * (n_people - 1)) + 1).cast("bigint")
-    receiver = ((F.col("sender_id") - 1 + shift) % n_people) + 1
+
+    def draw(field: str) -> Column:
+        return F.pow(uniform(seed, row, field), F.lit(1.0 + skew))
+
+    sender = (F.floor(draw("sender") * people) + 1).cast("bigint")
+    amount = F.round(F.lit(min_amount) + draw("amount") * F.lit(max_amount - min_amount), 2).cast("decimal(18,2)")
+    currency, status = _pick(draw("currency"), CURRENCIES), _pick(draw("status"), STATUSES)
+    shift = (F.floor(uniform(seed, row, "receiver") * (people - 1)) + 1).cast("bigint")
+    receiver = ((F.col("sender_id") - 1 + shift) % people) + 1
     t0 = dt.datetime.combine(start, dt.time()).replace(tzinfo=dt.timezone.utc)
     t1 = dt.datetime.combine(end, dt.time()).replace(tzinfo=dt.timezone.utc)
     lo = int(t0.timestamp() * 1_000_000)

@@ -18,11 +18,8 @@ def test_records_are_valid_and_reproducible(spark):
     assert K.validate(raw).where(F.size("schema_errors") > 0).count() == 0
 
 
-def test_skewed_shares(spark):
-    df = generate_transactions(spark, 40_000, seed=3, skew=True)
-    n = df.count()
-    share = lambda cond: df.where(cond).count() / n
-    assert abs(share(F.col("currency") == "PHP") - 0.40) < 0.02
-    assert abs(share(F.col("status") == "completed") - 0.85) < 0.02
-    assert abs(share(F.col("sender_id") == 2) - 0.16) < 0.02
-    assert abs(share(F.col("amount") > 10000) - 0.02) < 0.01
+def test_skew_gives_the_first_senders_their_share(spark):
+    df = generate_transactions(spark, 40_000, people=100, seed=3, skew=1.0)
+    assert abs(df.where("sender_id <= 10").count() / 40_000 - 0.1 ** 0.5) < 0.02
+    assert df.where("amount < 2500").count() > df.where("amount > 5000").count()
+    assert df.where(F.col("sender_id") == F.col("receiver_id")).count() == 0
