@@ -2,12 +2,12 @@
 
 Every file is one load.  All pending files are classified in one
 distributed job -- input order is ``(file_name, line_number)``, so "files run
-by ascending name" is a sort key, not a loop -- and each file's outputs are
-written under its own ``load_id`` partition.
+by ascending name" is a sort key, not a loop -- and the outputs of all files are
+written together, each row with its file's ``load_id``.
 
 Commit protocol (one writer assumed): a load first gets an ``in_progress``
-audit row; its ledger, error and violation rows are then written to its
-``load_id`` partitions; its closing audit row is written last.  Readers
+audit row; its ledger, error and violation rows are then written; its
+closing audit row is written last.  Readers
 (``read_closed``) see a load's rows only once the closing row exists, so a crash leaves
 nothing visible, and a rerun skips the files whose load closed and loads the
 interrupted one afresh under a new id.
@@ -83,6 +83,41 @@ def _max_or_zero(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
+HIGH_MARKS = "audit/high_marks"
+
+
+def high_marks(store: Store, writer: str) -> dict[str, int]:
+    """The highest ids in use, per output table, apart from those of ``writer`` itself.
+
+    They are kept in a small table, so a load never scans the ledger for them; only
+    a store's first load looks into the tables that it starts from.
+    """
+    keys = {"ledger": "tx_id", "load_errors": "id", "flagged_payments": "id"}
+    if not store.written(HIGH_MARKS):
+        _write_marks(store, "start", {table: _max_or_zero(store.read(table), key) for table, key in keys.items()})
+    marks = store.read_written(HIGH_MARKS).where(F.col("writer") != writer).agg(*[F.max(t).alias(t) for t in keys]).first()
+    return {table: int(marks[table]) for table in keys}
+
+
+def reserve_ids(store: Store, writer: str, prior: dict[str, int], records: int, n_rules: int) -> None:
+    """Record the ids that ``writer`` may use for this many records, before it writes any output."""
+    _write_marks(store, writer, {"ledger": prior["ledger"] + records, "load_errors": prior["load_errors"] + records,
+                                 "flagged_payments": prior["flagged_payments"] + (records + 1) * max(n_rules, 1)})
+
+
+def _write_marks(store: Store, writer: str, marks: dict[str, int]) -> None:
+    row = store.spark.range(1).select(*[F.lit(n).cast("bigint").alias(t) for t, n in marks.items()], F.lit(writer).alias("writer"))
+    store.overwrite(row, HIGH_MARKS, partition_by=["writer"], dynamic=True)
+
+
+def write_output(store: Store, rows: DataFrame, table: str, writer: str) -> None:
+    """Write a load's rows under its writer key; a repeated write replaces them.
+
+    One key covers all loads of a run, so files follow the data, not the loads.
+    """
+    store.overwrite(rows.withColumn("writer", F.lit(writer)), table, partition_by=["writer"], dynamic=True)
+
+
 def write_audit(store: Store, rows: DataFrame, writer: str) -> None:
     """Write audit rows under their writer key; rewriting a key replaces its rows."""
     store.overwrite(conform(rows, S.LOAD_AUDIT).withColumn("writer", F.lit(writer)), "load_audit",
@@ -194,9 +229,8 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
 
     compiled = load_rules(rules)
     ledger = read_ledger(store)
-    prior_tx = _max_or_zero(ledger, "tx_id")
-    prior_err = _max_or_zero(store.read("load_errors"), "id")
-    prior_flag = _max_or_zero(store.read("flagged_payments"), "id")
+    writer = f"files-{run[-12:]}"
+    prior = high_marks(store, writer)
 
     pending_lines = lines.join(files.select("file_name"), "file_name", "left_semi")
     bind_records(pending_lines).write.parquet(f"{run}/raw")
@@ -208,14 +242,12 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
     seq = F.col("line_offset") + F.col("line_number")
     classified = classified.join(info, "file_name").select(
         "*", seq.alias("record_seq"),
-        (F.lit(prior_tx) + seq).alias("tx_id"),
-        (F.lit(prior_err) + seq).alias("error_id"),
+        (F.lit(prior["ledger"]) + seq).alias("tx_id"),
+        (F.lit(prior["load_errors"]) + seq).alias("error_id"),
         F.col("line_number").alias("err_line"),
-        F.lit(prior_flag).alias("flag_base"),
+        F.lit(prior["flagged_payments"]).alias("flag_base"),
     )
-    # Range-partitioning by input position keeps each load's rows in one or
-    # two tasks (a big file still spans several ranges), so the per-load
-    # partitioned writes below create few files.
+    # Rows stay in input order, balanced over tasks whatever the sizes of the files.
     classified.repartitionByRange("file_name", "line_number").write.parquet(f"{run}/classified")
     classified = spark.read.parquet(f"{run}/classified")
 
@@ -257,11 +289,10 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
         }
 
     created = clock()
-    store.overwrite(ledger_rows(to_ledger.where(F.col("outcome") == K.ACCEPTED)), "ledger",
-                    partition_by=["load_id"], dynamic=True)
-    store.overwrite(error_rows(errors, created), "load_errors", partition_by=["load_id"], dynamic=True)
-    store.overwrite(violation_rows(flagged, len(compiled), created), "flagged_payments",
-                    partition_by=["load_id"], dynamic=True)
+    reserve_ids(store, writer, prior, _max_or_zero(classified, "record_seq"), len(compiled))
+    write_output(store, ledger_rows(to_ledger.where(F.col("outcome") == K.ACCEPTED)), "ledger", writer)
+    write_output(store, error_rows(errors, created), "load_errors", writer)
+    write_output(store, violation_rows(flagged, len(compiled), created), "flagged_payments", writer)
 
     if after_outputs is not None:
         after_outputs()

@@ -86,7 +86,7 @@ def new_rows(source: DataFrame, target: DataFrame, by: str = "key") -> DataFrame
         return source.join(target.select("transaction_id"), "transaction_id", "left_anti")
     if by == "event_time":
         mark = target.agg(F.max("transaction_datetime")).first()[0]
-        floor = mark if mark is not None else dt.datetime.combine(D.UNKNOWN_DATE, dt.time())
+        floor = mark if mark is not None else dt.datetime.combine(D.UNKNOWN_DATE, dt.time(), dt.timezone.utc)
         return source.where(F.col("transaction_datetime") > F.lit(floor))
     raise ValueError(f"unknown incremental mode {by!r}")
 
