@@ -111,9 +111,9 @@ def mix(docs: DataFrame, quotas: Mapping[Source, float], max_repeats: int = 3, s
     on ids, sizes, quotas and seed only, not on how rows are partitioned.
 
     Documents are ordered by a seeded hash of their id, in 65,536 steps a
-    pattern; a step is taken whole, so a source misses its quota by half a step
-    or half a document at most.  The number of patterns is limited to 10,000,
-    since the network is solved on the driver.
+    pattern, and a step is taken whole.  What is then missing or too much in a
+    pattern is made up by the one step whose words fit best.  The number of
+    patterns is limited to 10,000, since the network is solved on the driver.
     """
     sizes = {tuple(r["sources"]): r["words"] for r in
              docs.groupBy("sources").agg(F.sum("size").alias("words")).limit(MAX_PATTERNS + 1).collect()}
@@ -130,21 +130,30 @@ def mix(docs: DataFrame, quotas: Mapping[Source, float], max_repeats: int = 3, s
             start += share
     routed = docs.sparkSession.createDataFrame(
         segments, "sources array<string>, source string, start double, stop double").groupBy("sources").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop", "source"))).alias("segments"))
+        F.sort_array(F.collect_list(F.struct("start", "stop", "source"))).alias("segments"), F.max("stop").alias("passes"))
 
     step = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).alias("step")
     placed = docs.select("*", step)
     steps = placed.groupBy("sources", "step").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("sources").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("sources")
-    steps = steps.select("sources", "step", (
+    steps = steps.select("sources", "step", "words", F.sum("words").over(whole).alias("all"), (
         (F.sum("words").over(before) - F.col("words") / 2) / F.greatest(F.sum("words").over(whole), F.lit(1))).alias("place"))
-    steps = steps.join(routed, "sources", "left").select(
+    # The document's place in each pass over the pattern decides whom that pass serves.
+    served = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.transform(
+        F.filter("segments", lambda s: (s["start"] <= F.col("place") + k) & (F.col("place") + k < s["stop"])), lambda s: s["source"])))
+    steps = steps.join(routed, "sources").withColumn("served", served)
+    # Only the last, partial pass can be off; one step joins or leaves it.
+    in_last = F.size("served") > F.floor("passes")
+    missing = F.col("passes") * F.col("all") - F.sum(F.col("words") * F.size("served")).over(whole)
+    steps = steps.withColumns({"in_last": in_last, "missing": missing}).withColumn(
+        "off", F.abs(F.col("missing") - F.when(F.col("in_last"), -F.col("words")).otherwise(F.col("words"))))
+    best = F.row_number().over(whole.orderBy("off", "step")) == 1
+    swapped = best & (F.col("off") < F.abs("missing")) & (F.col("in_last") | (F.size("served") < max_repeats))
+    steps = steps.withColumn("swapped", swapped).select(
         F.col("sources").alias("_sources"), F.col("step").alias("_step"),
-        # The document's place in each pass over the pattern decides whom that pass serves.
-        F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.transform(
-            F.filter("segments", lambda s: (s["start"] <= F.col("place") + k) & (F.col("place") + k < s["stop"])),
-            lambda s: s["source"]))).alias("_taken_for"))
+        F.when(~F.col("swapped"), F.col("served")).when(F.col("in_last"), F.slice("served", 1, F.size("served") - 1))
+        .otherwise(F.concat("served", F.array(F.element_at("segments", -1)["source"]))).alias("_taken_for"))
     nothing = F.array().cast(T.ArrayType(T.StringType()))
     return placed.join(steps, F.col("sources").eqNullSafe(F.col("_sources")) & (F.col("step") == F.col("_step")), "left").select(
         *docs.columns, F.when(F.col("size") > 0, F.coalesce("_taken_for", nothing)).otherwise(nothing).alias("taken_for"))

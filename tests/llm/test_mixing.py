@@ -39,7 +39,7 @@ def test_mix_reaches_targets_with_whole_documents(spark, prose):
         assert r["repeats"] <= 3 and (r["size"] or not r["repeats"])
         taken[r["source"]] += r["size"] * r["repeats"]
     for source, target in {r["source"]: r["target"] for r in mixed}.items():
-        assert abs(taken[source] - target) <= 12
+        assert abs(taken[source] - target) <= 2
     again = mixing.mix_by_rank(docs.repartition(5)).collect()
     assert Counter(map(tuple, again)) == Counter(map(tuple, mixed))
 
