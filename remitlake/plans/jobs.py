@@ -23,6 +23,7 @@ from remitlake.plans.dashboard import REPORT_TODAY
 from remitlake.session import new_run_folder, utc_session
 from remitlake.sources import schemas as S
 from remitlake.sources.messages import payment_messages, publish
+from remitlake.sources.records import read_csv_files
 from remitlake.sources.tables import Store, conform, input_store, read_input
 
 FILE_AUDIT_COLUMNS = ["file_name", "source_system_id", "mode", "process_status", "total_rows", "approved_rows",
@@ -144,6 +145,8 @@ def publish_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Column order of delivered payment files.
 CSV_HEADER = list(S.FIELDS)
+# Fields exactly as stored; quotes inside a field are doubled.
+CSV_FORM = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -153,7 +156,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         "transaction_id", F.col("sender_id").cast("string"), F.col("receiver_id").cast("string"),
         money_text(F.col("amount")).alias("amount"), "currency",
         F.date_format(F.col("timestamp"), CSV_TIMESTAMP).alias("timestamp"), "status")
-    out.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    out.write.options(**CSV_FORM).csv(path)
 
 
 def export_transactions_csv_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +166,18 @@ def export_transactions_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{store.root}/export"
     write_csv(ledger, target)
     schema = ", ".join(f"{c} string" for c in CSV_HEADER)
-    return spark.read.option("header", True).schema(schema).csv(target)
+    return spark.read.options(**CSV_FORM, multiLine=True).schema(schema).csv(target)
+
+
+def reload_exported_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger as CSV files, load that folder into an empty ledger and return the new ledger."""
+    utc_session(spark)
+    store = Store(spark, new_run_folder(spark, "reload"))
+    target = f"{store.root}/export"
+    write_csv(read_input(spark, folder, "ledger"), target)
+    L.load_files(store, read_csv_files(spark, target), read_input(spark, folder, "app_users"),
+                 read_input(spark, folder, "validation_rules"))
+    return L.read_ledger(store).select(*S.FIELDS)
 
 
 def staging_checks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,18 @@ commas, doubled quotes and line breaks).  Fields bind to the seven record
 fields by the header's names, so files with a reordered header load alike.
 
 Splitting is a JVM-side regular expression, not a Python UDF.
+``read_csv_files`` makes such lines from a folder of CSV files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.sources.schemas import FIELDS
@@ -50,3 +57,34 @@ def bind_records(lines: DataFrame) -> DataFrame:
                    F.format_string("Record has %d fields, the header has %d", n_fields, n_header)))
     return bound.select("file_name", "line_number", "line", *fields, shape.alias("shape_error"))
 
+
+
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all ``*.csv`` files in a folder as ``file_name, line_number, line``.
+
+    Records are numbered, not physical lines, since a quoted field may hold line
+    breaks; blank lines are no records.  A file is read as a stream by one task,
+    files spread over tasks.  Lines come out with every field quoted.
+    """
+    def numbered(path: str, first: int, lines: list[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([path] * len(lines), pa.string()), pa.array(range(first, first + len(lines)), pa.int64()),
+             pa.array(lines, pa.string())], ["file_name", "line_number", "line"])
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 31)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                system, inner = pyarrow.fs.FileSystem.from_uri(path)
+                with system.open_input_stream(inner) as stream:
+                    lines: list[str] = []
+                    number = 1
+                    for fields in filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8", newline=""))):
+                        lines.append(",".join('"' + field.replace('"', '""') + '"' for field in fields))
+                        if len(lines) == 10_000:
+                            yield numbered(path, number, lines)
+                            number, lines = number + len(lines), []
+                    yield numbered(path, number, lines)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path")
+    return files.mapInArrow(records, "file_name string, line_number bigint, line string")

@@ -16,6 +16,8 @@ from remitlake.operators.rules import load_rules
 from remitlake.plans import jobs as J
 from remitlake.plans import loads as L
 from remitlake.sources.messages import read_messages
+from remitlake.sources.records import read_csv_files
+from remitlake.sources.schemas import FIELDS
 from remitlake.sources.tables import input_store, read_input
 from remitlake.streaming import loader as SL
 
@@ -225,3 +227,18 @@ def test_expand_deliveries_splits_hot_messages(spark):
     got = Counter((r["partition"], r["offset"]) for r in out)
     assert got == {(0, 1): 1, (0, 2): 25, (1, 2): 3}
     assert sorted(r["delivery"] for r in out if (r["partition"], r["offset"]) == (0, 2)) == list(range(1, 26))
+
+
+def test_exported_files_load_back(spark, small_dir):
+    """What passes the rules comes back from CSV files unchanged."""
+    ledger = read_input(spark, small_dir, "ledger").select(*FIELDS)
+    users = {r[0] for r in read_input(spark, small_dir, "app_users").select("user_id").collect()}
+    passing = Counter(tuple(r) for r in ledger.collect() if r["currency"] in {"HKD", "PHP", "USD", "EUR", "GBP"} and r["sender_id"] != r["receiver_id"]
+                      and {r["sender_id"], r["receiver_id"]} <= users and len(r["transaction_id"]) <= 50)
+    assert Counter(tuple(r) for r in J.reload_exported_files_job(spark, small_dir).collect()) == passing
+
+
+def test_csv_records_are_numbered_over_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('h1,h2\r\n"x\ny","say ""hi"""\r\n\r\n z ,\r\n', newline="")
+    rows = read_csv_files(spark, f"file://{tmp_path}").orderBy("line_number").collect()
+    assert [(r["line_number"], r["line"]) for r in rows] == [(1, '"h1","h2"'), (2, '"x\ny","say ""hi"""'), (3, '" z ",""')]
