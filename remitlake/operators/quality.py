@@ -92,7 +92,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> Data
 
     Row-level checks and relationships of one table are counted in a single
     pass over it: each relationship left-joins the parent's distinct keys
-    (broadcast when counted small) and counts unmatched non-null keys."""
+    (Spark broadcasts them while they are small) and counts unmatched non-null keys."""
     checks = list(checks)
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
@@ -212,13 +212,16 @@ def constraint_suite() -> list[Check]:
                                                    "amount", "currency", "timestamp", "status")]
     out += [Check("ledger", UNIQUE, "tx_id"), Check("ledger", UNIQUE, "transaction_id"),
             Check("ledger", MAX_LENGTH, "transaction_id", (50,)),
+            Check("ledger", EXPRESSION, "transaction_id", expression="transaction_id LIKE 'tx%'"),
             Check("ledger", EXPRESSION, "amount", expression="amount > 0"),
+            Check("ledger", EXPRESSION, "receiver_id", expression="receiver_id <> sender_id"),
+            Check("ledger", ACCEPTED, "status", ("completed", "pending", "failed")),
             Check("ledger", RELATIONSHIPS, "sender_id", parent="app_users", field="user_id"),
             Check("ledger", RELATIONSHIPS, "receiver_id", parent="app_users", field="user_id")]
     out += [Check("app_users", UNIQUE, "user_id")]
     out += [Check("app_users", NOT_NULL, c) for c in ("user_id", "first_name", "last_name", "date_of_birth", "sex")]
     out += [Check("app_users", MAX_LENGTH, c, (50,)) for c in ("first_name", "last_name")]
-    out += [Check("app_users", MAX_LENGTH, "sex", (1,))]
+    out += [Check("app_users", MAX_LENGTH, "sex", (1,)), Check("app_users", ACCEPTED, "sex", ("M", "F"))]
     out += [Check("currencies", UNIQUE, "currency_code"), Check("currencies", MAX_LENGTH, "currency_code", (3,)),
             Check("tx_statuses", UNIQUE, "transaction_status"),
             Check("validation_rules", UNIQUE, "rule_type"),

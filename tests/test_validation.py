@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitlake.operators import classify as K
+from remitlake.operators import rules
 from remitlake.operators.rules import compile_rule, load_rules
 from remitlake.sources.messages import decode_messages
 from remitlake.sources.records import bind_records
@@ -173,3 +174,13 @@ def test_dense_ordinal_numbers_in_order(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
     out = dense_ordinal(df, ["k"], "n", 100, tempfile.mkdtemp(prefix="ordinal-")).collect()
     assert sorted((r["k"], r["n"]) for r in out) == [(k, 101 + k) for k in range(5000)]
+
+
+def test_a_registered_rule_flags_payments(spark, monkeypatch):
+    """The rule type is made up for the test."""
+    monkeypatch.setattr(rules, "_FACTORIES", dict(rules._FACTORIES))
+    rules.register_rule("round_amount", lambda params, text, severity: F.when(F.col("t_amount") % params["unit"] == 0, F.lit("round amount")))
+    compiled = [rules.compile_rule("round_amount", '{"unit": 100}', "low")]
+    rows = spark.createDataFrame([(100,), (150,)], "t_amount int")
+    found = {r["t_amount"]: [tuple(v) for v in r["violations"]] for r in rules.apply_rules(rows, compiled).collect()}
+    assert found == {100: [("round amount", "low")], 150: []}
