@@ -37,6 +37,7 @@ PERCENT = 75
 COUNTER_BITS = 24
 PARTS = 64
 MEMBER_BITS = 20
+POSTINGS_HELD = 100_000  # rows that a task gathers before it passes them on
 
 DOCUMENTS = "doc_id bigint, n_shingles bigint, set_id bigint"
 
@@ -115,20 +116,28 @@ def _postings(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """
     shipped = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    def rows_of(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        shingles, sets, places, last = (np.concatenate(c) for c in zip(*parts))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(shingles), pa.array(sets), pa.array(places, pa.int32()), pa.array(last, pa.int32())],
+            ["shingle", "set_id", "place", "last"])
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            rows = [[np.zeros(0, np.int64)] * 4]
             for shingles in _sets(batch.column("text")):
                 if n := len(shingles):
                     rank = shipped.value[_counter(shingles)]
                     order = np.argsort(rank, kind="stable")[:n - -(-PERCENT * n // 100) + 1]
                     last = int(rank[order[-1]]) << 23 | int(shingles[order[-1]]) >> 41
-                    rows.append([shingles[order].view(np.int64), np.full(len(order), _set_id(shingles)), np.arange(len(order)),
-                                 np.full(len(order), last)])
-            columns = [np.concatenate(c) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int32())],
-                ["shingle", "set_id", "place", "last"])
+                    parts.append([shingles[order].view(np.int64), np.full(len(order), _set_id(shingles)), np.arange(len(order)),
+                                  np.full(len(order), last)])
+                    held += len(order)
+                if held > POSTINGS_HELD:
+                    yield rows_of(parts)
+                    parts, held = [], 0
+        if parts:
+            yield rows_of(parts)
 
     return docs.select("text").mapInArrow(index, "shingle bigint, set_id bigint, place int, last int")
 

@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
 PLANES = 4
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 150_000
 CACHED_CHARS = 64  # longer pieces are rare and not kept
 # White space of the tokenizer's split pattern.  It never joins a character with white
 # space behind it, nor a letter or digit with a mark behind it, so texts can be cut there
@@ -57,12 +57,18 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
         pieces = PIECE.findall(text or "")
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        new = list(set(pieces).difference(self.known))
+        if len(self.known) > CACHED_PIECES:  # what isn't met again until the next time is forgotten
+            self.known, self.older = {}, self.known
+        new = []
+        for piece in set(pieces).difference(self.known):
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+            else:
+                new.append(piece)
         for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(code.ids, np.uint32).tobytes()
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
