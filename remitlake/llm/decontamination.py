@@ -1,12 +1,16 @@
 """Finding benchmark items inside documents by SimHash windows.
 
 Every benchmark item has a 64-bit SimHash of its words.  A document is read in
-windows as long as the items.  The fingerprints of windows and items are cut into
+windows as long as the items; one shorter than an item is a single window.  The fingerprints of windows and items are cut into
 ``RADIUS + 1`` blocks: two fingerprints within the radius agree on one block at
 least, so looking up every block finds all of them.  Each candidate is verified
 by the weighted similarity of its five-word shingles to the item's, a shingle
 weighing as much as it occurs often.
 
+Edits can move a fingerprint by more than any radius that still selects.  So a
+window is also verified, whatever its distance, if it has as many of an item's
+shingles as the least similarity takes.  Nothing similar enough is lost.
+
 A window that shares no shingle with any item has similarity 0 whatever its
 fingerprint, so only windows around shared shingles are fingerprinted, in the
 lengths of the items that have those shingles.
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame
 from remitlake.llm.wordhash import SHINGLE_BASE, U64, hash_words, mix, text_slices
 
 SHINGLE = 5
-RADIUS = 7
+RADIUS = 15
 MIN_SIMILARITY = 0.75
 BLOCK_CHARS = 8_000_000
 FOUND = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, distance int, similarity double"
@@ -103,23 +107,37 @@ class Items:
             found.append((size, np.flatnonzero(self.table[at] == here)))
         return found
 
+    def sharing(self, item: int, places: np.ndarray, starts: np.ndarray, n_shingles: int) -> np.ndarray:
+        """Which windows of ``n_shingles`` have enough of the item's shingles, given their places, to be similar."""
+        inside = np.searchsorted(places, starts + n_shingles) - np.searchsorted(places, starts)
+        return np.flatnonzero(inside * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (n_shingles + len(self.shingles[item])))
+
     def search(self, words: np.ndarray, hits: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
         """The best window of each item that the text holds."""
         best: dict[int, tuple] = {}
         for size, places in hits:
             here = grams(words, size)
             low, high = np.searchsorted(self.table, here[places], "left"), np.searchsorted(self.table, here[places], "right")
-            owners = np.unique(np.concatenate([self.owner[a:b] for a, b in zip(low.tolist(), high.tolist())]))
+            owner = np.concatenate([self.owner[a:b] for a, b in zip(low.tolist(), high.tolist())])
+            order = np.argsort(owner, kind="stable")
+            owners, first = np.unique(owner[order], return_index=True)
+            shared = dict(zip(owners.tolist(), np.split(np.repeat(places, high - low)[order], first[1:])))
             for length in np.unique(self.lengths[owners]).tolist():
+                span = min(length, len(words))
                 reach = np.zeros(len(words) + 2, np.int64)  # windows that hold a hit
-                np.add.at(reach, np.maximum(places - (length - size), 0), 1)
+                np.add.at(reach, np.maximum(places - (span - size), 0), 1)
                 np.add.at(reach, places + 1, -1)
-                starts = np.flatnonzero(np.cumsum(reach)[:max(0, len(words) - length + 1)] > 0)
-                for window, item, distance in self.near(fingerprints(words, starts, length), length):
+                starts = np.flatnonzero(np.cumsum(reach)[:len(words) - span + 1] > 0)
+                prints = fingerprints(words, starts, span)
+                pairs = {(window, item) for window, item, _ in self.near(prints, length)}
+                for item in owners[self.lengths[owners] == length].tolist():
+                    pairs.update((window, item) for window in self.sharing(
+                        item, np.unique(shared[item]), starts, span - size + 1).tolist())
+                for window, item in pairs:
                     start = int(starts[window])
-                    alike = similarity(here[start:start + length - size + 1], self.shingles[item])
+                    alike = similarity(here[start:start + span - size + 1], self.shingles[item])
                     if alike >= MIN_SIMILARITY and (-alike, start) < best.get(item, (1,))[:2]:
-                        best[item] = (-alike, start, length, distance)
+                        best[item] = (-alike, start, span, int(np.bitwise_count(prints[window] ^ self.prints[item])))
         for item, (alike, start, length, distance) in best.items():
             yield self.ids[item], start, length, distance, -alike
 

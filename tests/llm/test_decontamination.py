@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
 
 from remitlake.llm import decontamination as d
@@ -24,6 +27,41 @@ def test_planted_items_are_found_and_clean_documents_left(spark, prose):
     assert all((r["first_word"], r["distance"], r["similarity"]) == (5 * r["doc_id"], 0, 1.0) for r in exact)
 
 
+def brute_force(text: list[str], item: list[str]) -> tuple[float, int, int]:
+    """Similarity, first word and length of the item's best window, from all windows."""
+    def shingles(words):
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+
+    span, wanted = min(len(text), len(item)), shingles(item)
+    windows = [(shingles(text[at:at + span]), at) for at in range(len(text) - span + 1)]
+    alike, at = max(((w & wanted).total() / (w | wanted).total(), -at) for w, at in windows)
+    return alike, -at, span
+
+
+def test_edited_passages_are_found_like_by_brute_force(spark, prose):
+    """Items with words replaced, deleted or cut off, alone and inside other text; the edits are made up."""
+    rng = random.Random(5)
+    items = [prose(3000 + k, 15 + k) for k in range(45)] + [prose(3100, 40) + ["again"] * 7]
+    docs = []
+    for item in items:
+        for edit in range(8):
+            words = list(item)
+            if edit < 3:
+                for _ in range(edit + 1):
+                    words[rng.randrange(len(words))] = "changed"
+            elif edit < 5:
+                del words[rng.randrange(len(words))]
+            else:
+                del words[len(words) - rng.randint(1, 1 + len(words) // 8):]
+            docs.append(words if edit % 2 else prose(len(docs), 9) + words + prose(9000 + len(docs), 30))
+    found = d.find_items(spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(docs)], "doc_id long, text string"),
+                         spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")).collect()
+    wanted = {(k, k // 8): brute_force(words, items[k // 8]) for k, words in enumerate(docs)}
+    wanted = {pair: best for pair, best in wanted.items() if best[0] >= d.MIN_SIMILARITY}
+    assert {(r["doc_id"], r["item_id"]): (r["similarity"], r["first_word"], r["n_words"]) for r in found} == wanted
+    assert len(wanted) > 200 and max(r["distance"] for r in found) > d.RADIUS
+
+
 def test_index_finds_every_fingerprint_within_the_radius():
     rng = np.random.default_rng(3)
     items = d.Items(list(range(200)), [" ".join(str(x) for x in rng.integers(0, 60, 20)) for _ in range(200)])
