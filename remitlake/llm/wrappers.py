@@ -5,7 +5,8 @@ each with the path of its enclosing elements.  The streams of a host are aligned
 on these paths, one after another, into a wrapper: a regular expression without
 alternatives.  A path that some page lacks becomes an optional group, one that
 occurs again in a page a repeated group, and one whose wording differs between
-pages a text slot; the rest is fixed text.
+pages a text slot; what at least two different pages have in the same words
+is fixed text.  A text that only one page has may be either and counts as a slot.
 
 The wrapper then says which groups hold the article: those inside the host's main
 element, or, for pages without one, the text slots outside of menus, footers,
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
 
@@ -112,42 +113,48 @@ def page_stream(html: str) -> list[tuple[str, str]]:
 
 
 class Wrapper:
-    """Groups of a host's pages: per path the pages that have it, whether it repeats, and its text if fixed."""
+    """Groups of a host's pages: per path the pages that have it, whether it repeats, its text if always the same, and its page if only one has it."""
 
     def __init__(self, pages: int = 0, groups: dict[str, list] | None = None):
         self.pages, self.groups = pages, groups or {}
 
     @classmethod
-    def of_page(cls, stream: Iterable[tuple[str, str]]) -> Wrapper:
+    def of_page(cls, stream: list[tuple[str, str]]) -> Wrapper:
         groups: dict[str, list] = {}
+        page = crc32("\n".join(text for path, text in stream if not path.startswith(DROPPED)).encode("utf-8", "replace"))
         for path, text in stream:
             if path in groups:
-                groups[path][1:] = [True, None]
+                groups[path][1:3] = [True, None]
             else:
-                groups[path] = [1, False, crc32(text.encode("utf-8", "replace"))]
+                groups[path] = [1, False, crc32(text.encode("utf-8", "replace")), page]
         return cls(1, groups)
 
     def align(self, other: Wrapper) -> None:
         """Take another wrapper in; what only one of them has becomes optional."""
         self.pages += other.pages
-        for path, (pages, repeated, text) in other.groups.items():
+        for path, (pages, repeated, text, page) in other.groups.items():
             if mine := self.groups.get(path):
-                mine[:] = [mine[0] + pages, mine[1] or repeated, mine[2] if mine[2] == text else None]
+                mine[:] = [mine[0] + pages, mine[1] or repeated, mine[2] if mine[2] == text else None, mine[3] if mine[3] == page else None]
             else:
-                self.groups[path] = [pages, repeated, text]
+                self.groups[path] = [pages, repeated, text, page]
+
+    def fixed(self, path: str) -> bool:
+        """Whether different pages have the same text there; copies of one page don't tell."""
+        _, _, text, page = self.groups[path]
+        return text is not None and page is None
 
     def expression(self) -> str:
         """The wrapper as a regular expression over element paths; ``#`` is a text slot."""
         marks = {(False, False): "", (False, True): "+", (True, False): "?", (True, True): "*"}
         return " ".join(f"({path}{' #' if text is None else ''}){marks[pages < self.pages, repeated]}"
-                        for path, (pages, repeated, text) in self.groups.items())
+                        for path, (pages, repeated, text, _) in self.groups.items())
 
     def article(self, stream: list[tuple[str, str]]) -> str:
         """The page's texts in the groups that hold the article, one line each."""
         main = {path for path in self.groups if path.startswith(MAIN)}
         if not any(path in main for path, _ in stream):
             around = {path for path in self.groups if path.startswith(AROUND)}
-            slots = {path for path in around if self.groups[path][2] is None}
+            slots = {path for path in around if not self.fixed(path)}
             main = slots or around
         return "\n".join(text for path, text in stream if path in main)
 

@@ -32,6 +32,14 @@ def test_slots_of_pages_without_a_main_element(spark):
     assert texts(spark, rows) == [(k, f"Story {k}\nEnd {k}") for k in range(1, 5)]
 
 
+def test_text_that_one_page_has_is_no_template(spark):
+    """A lone quote and a page with a layout of its own are kept, also when the page comes twice."""
+    rows = [(k, f"http://d.example/{k}", f"<body><h3>All about us</h3><div><p>Story {k}</p></div></body>") for k in range(1, 4)]
+    rows += [(4, "http://d.example/4", "<body><h3>All about us</h3><div><p>Story 4</p><blockquote>Quote</blockquote></div></body>")]
+    rows += [(5, "http://d.example/5", "<body><table><tr><td>Own layout</td></tr></table></body>")] * 2
+    assert texts(spark, rows) == [(1, "Story 1"), (2, "Story 2"), (3, "Story 3"), (4, "Story 4\nQuote"), (5, "Own layout"), (5, "Own layout")]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     pages = [[("main:/p", "a"), ("main:/h2", "x")], [("main:/p", "b"), ("main:/p", "c")]]
     wrapper = wrappers.Wrapper()
