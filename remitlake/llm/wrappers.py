@@ -48,17 +48,33 @@ DROPPED_WORDS = frozenset("ad ads advert advertisement adverts sponsor sponsored
                           "complementary search comment comments disqus respond replies related share sharing social widget".split())
 HEAD_WORDS = frozenset("header masthead".split())  # of a page; an article's own header belongs to it
 ROOTS = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+WORD_ENDS = re.compile(r"[^a-z0-9]+")
+DOUBTED = re.compile(r"[^#]*#[^/]*")  # path of a section that is named like a part around an article
 
 
-def _part(name: str, attributes: str, inherited: str) -> str:
-    """Which part of the page an element opens."""
+def _part(name: str, attributes: str, inherited: str) -> tuple[str, str]:
+    """Which part of the page an element opens, and the element's name in paths.
+
+    Ids of headings, of elements within a line and of an article's sections are often
+    made from a heading's words, so they don't tell what the element is.  An article's
+    headings and sections are dropped only if a whole class or role says so.  A section
+    whose id has a telling word gets the id into its path, for the wrapper to judge.
+    """
     if inherited == DROPPED or name in DROPPED_ELEMENTS:
-        return DROPPED
-    values = [(a or b or c).lower() for _, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
-    words = {w for v in values for w in re.split(r"[^a-z0-9]+", v)}
+        return DROPPED, name
+    values = [(key.lower(), (a or b or c).lower()) for key, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
+    section = inherited == MAIN and (name == "section" or any(key == "class" and "section" in v.split() for key, v in values))
+    ids = {w for key, v in values if key == "id" for w in WORD_ENDS.split(v)}
+    whole = section or inherited == MAIN and name in HEADINGS
+    words = {w for key, v in values if key != "id" for w in (v.split() if whole else WORD_ENDS.split(v))}
+    if not section and name not in HEADINGS and name not in INLINE:
+        words |= ids
     if name not in ROOTS and (words & DROPPED_WORDS or inherited != MAIN and (name == "header" or words & HEAD_WORDS)):
-        return DROPPED
-    return MAIN if inherited == MAIN or name in ("article", "main") or "main" in values else inherited
+        return DROPPED, name
+    if section and ids & DROPPED_WORDS:
+        name = f"{name}#{'-'.join(sorted(ids))}"
+    return MAIN if inherited == MAIN or name in ("article", "main") or any(v == "main" for _, v in values) else inherited, name
 
 
 def page_stream(html: str) -> list[tuple[str, str]]:
@@ -95,18 +111,18 @@ def page_stream(html: str) -> list[tuple[str, str]]:
             if depth:
                 del stack[depth:]
             continue
-        part = _part(name, attributes, stack[-1][1])
+        part, _ = _part(name, attributes, stack[-1][1])
         if name in INLINE and part == stack[-1][1]:
             continue
         flush()
         ended = ENDS.get(name, set())
         while stack[-1][0] == "p" and name not in INLINE or stack[-1][0] in ended:
             stack.pop()
-        part = _part(name, attributes, stack[-1][1])
+        part, label = _part(name, attributes, stack[-1][1])
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)
-        stack.append((name, part, f"{stack[-1][2]}/{name}"))
+        stack.append((name, part, f"{stack[-1][2]}/{label}"))
     texts.append(html[at:])
     flush()
     return blocks
@@ -124,7 +140,8 @@ class Wrapper:
         page = crc32("\n".join(text for path, text in stream if not path.startswith(DROPPED)).encode("utf-8", "replace"))
         for path, text in stream:
             if path in groups:
-                groups[path][1:3] = [True, None]
+                both = crc32(text.encode("utf-8", "replace"), groups[path][2]) if DOUBTED.match(path) else None
+                groups[path][1:3] = [True, both]
             else:
                 groups[path] = [1, False, crc32(text.encode("utf-8", "replace")), page]
         return cls(1, groups)
@@ -152,6 +169,10 @@ class Wrapper:
     def article(self, stream: list[tuple[str, str]]) -> str:
         """The page's texts in the groups that hold the article, one line each."""
         main = {path for path in self.groups if path.startswith(MAIN)}
+        doubted = {path: part[0] for path in main if (part := DOUBTED.match(path))}
+        if doubted:  # a section is template text if all of it is
+            own = {part for path, part in doubted.items() if not self.fixed(path)}
+            main -= {path for path, part in doubted.items() if part not in own}
         if not any(path in main for path, _ in stream):
             around = {path for path in self.groups if path.startswith(AROUND)}
             slots = {path for path in around if not self.fixed(path)}

@@ -40,6 +40,15 @@ def test_text_that_one_page_has_is_no_template(spark):
     assert texts(spark, rows) == [(1, "Story 1"), (2, "Story 2"), (3, "Story 3"), (4, "Story 4\nQuote"), (5, "Own layout"), (5, "Own layout")]
 
 
+def test_ids_made_from_headings_drop_nothing(spark):
+    """Sections of an article stay whatever their ids; a box with the same text on every page goes, as does one with a telling class."""
+    page = """<article><h2 id="related-work">Related work</h2><p>Text {0}</p><section id="search-results"><h3>Search results</h3><p>Found {0}</p>
+<p>More</p></section><h2><span id="Comments_on_ads">Comments on ads</span></h2><div class="section" id="social-life">Life {0}</div>
+<section id="newsletter-box"><p>no</p><p>no, no</p></section><section class="comments">no {0}</section></article>"""
+    assert texts(spark, [(k, f"http://e.example/{k}", page.format(k)) for k in (1, 2)]) == [
+        (k, f"Related work\nText {k}\nSearch results\nFound {k}\nMore\nComments on ads\nLife {k}") for k in (1, 2)]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     pages = [[("main:/p", "a"), ("main:/h2", "x")], [("main:/p", "b"), ("main:/p", "c")]]
     wrapper = wrappers.Wrapper()
