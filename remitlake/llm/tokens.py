@@ -48,19 +48,22 @@ PIECE = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:_|[^\w{SPACE}])+[^\W_]*)|[{SPACE}]
 class Encoder:
     """Encodes texts piece by piece and remembers the ids of pieces it has seen.
 
-    For tokenizers that split like byte-level BPE; strings of special tokens
-    count as ordinary text.
+    For tokenizers that split like byte-level BPE.  A text that holds the string of an
+    added token, such as an end mark, is encoded as a whole: pieces would cut it apart.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
-        pieces = PIECE.findall(text or "")
+        text = text or ""
+        if any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        pieces = PIECE.findall(text)
         if len(self.known) > CACHED_PIECES:  # what isn't met again until the next time is forgotten
             self.known, self.older = {}, self.known
         new = []

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from remitlake.llm import tokens
 
@@ -21,13 +22,20 @@ def definition() -> str:
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
 
 
-def test_documents_come_back_in_order(spark, tmp_path, prose, definition):
+@pytest.fixture(scope="module")
+def fresh(definition) -> Tokenizer:
+    """The tokenizer as its library loads it."""
+    return Tokenizer.from_str(definition)
+
+
+def test_documents_come_back_in_order(spark, tmp_path, prose, definition, fresh):
     rows = [(k * 31 % 97, " ".join(prose(k, k))) for k in range(97)]
-    rows += [(5, "again"), (5, "again"), (None, None), (200, ""), (201, "#" * 100_000), (202, " ".join(prose(7, 90_000)))]
+    rows += [(5, "again"), (5, "again"), (None, None), (200, ""), (201, "#" * 100_000), (202, " ".join(prose(7, 90_000))),
+             (203, "one <|endoftext|>two"), (204, "after")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, start string").repartition(5)
     files = tokens.write_tokens(docs, f"file://{tmp_path}/ids", definition, 2)
     found = sorted((tuple(r) for r in tokens.read_digests(spark, files).collect()), key=lambda r: r[1])
-    encode, at, wanted = tokens.encoder(definition).tokenizer, 0, []
+    encode, at, wanted = fresh, 0, []
     for doc, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         ids = np.array([*encode.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         wanted.append((doc, at, len(ids), zlib.crc32(ids.tobytes())))
@@ -52,10 +60,13 @@ def test_any_range_can_be_read():
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.sampled_from(["  ", " ", "\n", "'s", "n't", "²", "\x1c", " ", "_", ".", "<|endoftext|>"]), st.text(max_size=4))))
-def test_pieces_encode_like_whole_texts(parts):
+def test_pieces_encode_like_whole_texts(definition, fresh, parts):
     text = "".join(parts)
-    encoder = tokens.encoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8"))
-    assert encoder(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokens.encoder(definition)(text).tolist() == fresh.encode(text, add_special_tokens=False).ids
+
+
+def test_end_mark_in_a_text_is_one_id(definition):
+    assert tokens.encoder(definition)("<|endoftext|>").tolist() == [50256]
 
 
 def test_empty_table(spark, tmp_path, definition):
