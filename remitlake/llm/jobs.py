@@ -11,10 +11,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm import archives, decontamination, language, licences, mixing, quality, similarity, tokens, wrappers
+from remitlake.llm import archives, decontamination, language, licences, manifest, minhash, mixing, quality, similarity, tokens, whitening, wrappers
 from remitlake.llm.staging import ship_library
 from remitlake.session import new_run_folder
 
+
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -92,3 +93,24 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
 def article_job(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.extract_articles(_read(spark, folder, "pages"))
+
+
+def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies and the one document of each that stays."""
+    return minhash.near_copies(_read(spark, folder, "documents"))
+
+
+def manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest all documents, take the line breaks out of half of them and check each against the root.
+
+    A document is altered when the CRC-32 of its id, written in decimal, is even.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    claimed = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return manifest.build_manifest(_read(spark, folder, "documents"), claimed)
