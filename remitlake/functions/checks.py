@@ -15,7 +15,7 @@ The rules:
 * ``currency`` and ``status`` are one of the supported codes, exact text.
 * ``timestamp`` is an ISO-8601 date-time (``T`` or blank separator, optional
   fraction, optional ``Z`` or offset; no offset means UTC) or integer Unix
-  seconds.
+  seconds, and lies between 0001-01-02 and the end of 9999 (UTC).
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
                r"([Zz]|[+-][0-9]{2}:?[0-9]{2})?\z")
 EPOCH_PATTERN = r"^[+-]?[0-9]+\z"
-MAX_EPOCH = 9_223_372_036_854  # seconds that a timestamp can hold
+FIRST_SECOND, LAST_SECOND = -62_135_510_400, 253_402_300_799  # 0001-01-02 to 9999-12-31: what Python can collect
 
 MAX_WHOLE_DIGITS = 16
 MAX_DECIMALS = 2
@@ -106,8 +106,8 @@ def check_status(c: Column) -> Column:
 def parse_timestamp(c: Column) -> Column:
     iso = F.when(c.rlike(ISO_PATTERN), F.upper(c).try_cast("timestamp"))
     seconds = F.when(c.rlike(EPOCH_PATTERN), c.try_cast("bigint"))
-    epoch = F.timestamp_seconds(F.when(seconds.between(-MAX_EPOCH, MAX_EPOCH), seconds))
-    return F.coalesce(iso, epoch)
+    epoch = F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
+    return F.coalesce(F.when(F.unix_seconds(iso).between(FIRST_SECOND, LAST_SECOND), iso), epoch)
 
 
 def check_timestamp(c: Column, parsed: Column | None = None) -> Column:

@@ -12,15 +12,15 @@ One classifier serves file loads and stream flushes:
 
 Outcome per record: ``schema_error``, ``integrity_error`` or ``accepted``.
 
-The duplicate check against the ledger scans only the ledger's id column; Spark
-broadcasts the input's distinct ids into that scan while they are small.  First-claim ranking aggregates the minimum input position per id (a
+The duplicate check takes either the ledger's ids or a function that looks
+candidate ids up, such as ``remitlake.plans.known_ids.taken``.  First-claim ranking aggregates the minimum input position per id (a
 partial aggregate, safe for a hot id) and joins it back, instead of a window
 that would put all records of one id in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +80,18 @@ def validate(raw: DataFrame) -> DataFrame:
     return out.drop(*helpers)
 
 
-def taken_ids(ledger_ids: DataFrame, candidate_ids: DataFrame) -> DataFrame:
+LedgerIds = DataFrame | Callable[[DataFrame], DataFrame]
+
+
+def taken_ids(ledger_ids: LedgerIds, candidate_ids: DataFrame) -> DataFrame:
     """The candidate ids already present in the ledger (distinct ``transaction_id``)."""
     candidates = candidate_ids.select("transaction_id").distinct()
+    if callable(ledger_ids):
+        return ledger_ids(candidates)
     return ledger_ids.select("transaction_id").join(candidates, "transaction_id", "left_semi").distinct()
 
 
-def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: DataFrame,
+def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: LedgerIds,
                     order: Sequence[str], claim_scope: Sequence[str] = (), scratch: str | None = None) -> DataFrame:
     """Add ``integrity_error`` (null when the record may be inserted) to
     schema-valid records.  ``order`` names the input-order columns;
@@ -125,7 +130,7 @@ def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: DataFrame
     return v.withColumn("integrity_error", integrity).drop("_pre_error", "_taken", "_first")
 
 
-def classify(raw: DataFrame, rules: list[Rule], user_ids: DataFrame, ledger_ids: DataFrame,
+def classify(raw: DataFrame, rules: list[Rule], user_ids: DataFrame, ledger_ids: LedgerIds,
              order: Sequence[str], claim_scope: Sequence[str] = (), scratch: str | None = None) -> DataFrame:
     """Every input record with ``schema_errors``, ``violations``,
     ``integrity_error``, ``outcome`` and the typed fields.

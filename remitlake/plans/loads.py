@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from remitlake.operators import classify as K
 from remitlake.operators.rules import load_rules
+from remitlake.plans import known_ids
 from remitlake.plans.views import latest_audit
 from remitlake.sources import schemas as S
 from remitlake.sources.records import bind_records
@@ -118,6 +120,17 @@ def write_output(store: Store, rows: DataFrame, table: str, writer: str) -> None
     store.overwrite(rows.withColumn("writer", F.lit(writer)), table, partition_by=["writer"], dynamic=True)
 
 
+def write_ledger(store: Store, accepted: DataFrame, writer: str) -> None:
+    """Write a load's accepted records to the ledger and to the table of known ids."""
+    write_output(store, ledger_rows(accepted), "ledger", writer)
+    known_ids.remember(store, accepted, writer)
+
+
+def ledger_lookup(store: Store, own_load: int | None = None) -> Callable[[DataFrame], DataFrame]:
+    """The duplicate check of a load: which candidate ids the visible ledger holds."""
+    return lambda candidates: known_ids.taken(store, candidates, committed_load_ids(store), own_load)
+
+
 def write_audit(store: Store, rows: DataFrame, writer: str) -> None:
     """Write audit rows under their writer key; rewriting a key replaces its rows."""
     store.overwrite(conform(rows, S.LOAD_AUDIT).withColumn("writer", F.lit(writer)), "load_audit",
@@ -228,7 +241,6 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
     write_audit(store, _audit_row(files, start, None, F.lit(IN_PROGRESS)), f"files-open-{run[-12:]}")
 
     compiled = load_rules(rules)
-    ledger = read_ledger(store)
     writer = f"files-{run[-12:]}"
     prior = high_marks(store, writer)
 
@@ -236,7 +248,7 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
     bind_records(pending_lines).write.parquet(f"{run}/raw")
     raw = spark.read.parquet(f"{run}/raw")
     scope = ["file_name"] if mode == ALL_OR_NOTHING else []
-    classified = K.classify(raw, compiled, users.select("user_id"), ledger.select("transaction_id"),
+    classified = K.classify(raw, compiled, users.select("user_id"), ledger_lookup(store),
                             ["file_name", "line_number"], claim_scope=scope, scratch=f"{run}/validated")
     info = files.select("file_name", "load_id", "line_offset")
     seq = F.col("line_offset") + F.col("line_number")
@@ -290,7 +302,7 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
 
     created = clock()
     reserve_ids(store, writer, prior, _max_or_zero(classified, "record_seq"), len(compiled))
-    write_output(store, ledger_rows(to_ledger.where(F.col("outcome") == K.ACCEPTED)), "ledger", writer)
+    write_ledger(store, to_ledger.where(F.col("outcome") == K.ACCEPTED), writer)
     write_output(store, error_rows(errors, created), "load_errors", writer)
     write_output(store, violation_rows(flagged, len(compiled), created), "flagged_payments", writer)
 

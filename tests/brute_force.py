@@ -19,7 +19,8 @@ CURRENCIES = {"HKD", "PHP", "USD", "EUR", "GBP"}
 STATUSES = {"pending", "completed", "failed"}
 WS = "[ \t\n\x0b\f\r]*"
 ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}:?[0-9]{2})?")
-EPOCH = re.compile(r"[+-]?[0-9]{1,11}")
+FIRST_INSTANT = dt.datetime(1, 1, 2, tzinfo=dt.timezone.utc)  # datetime.fromtimestamp reads none before it
+EPOCH = re.compile(r"[+-]?[0-9]+")
 
 
 def party(s):
@@ -45,6 +46,11 @@ def amount(s):
 
 
 def timestamp(s):
+    t = _instant(s)
+    return t if t is None or t >= FIRST_INSTANT else None
+
+
+def _instant(s):
     if s is None:
         return None
     if ISO.fullmatch(s):
@@ -54,9 +60,15 @@ def timestamp(s):
             return None
         if d.tzinfo is None:
             d = d.replace(tzinfo=dt.timezone.utc)
-        return d.astimezone(dt.timezone.utc)
+        try:
+            return d.astimezone(dt.timezone.utc)
+        except OverflowError:
+            return None
     if EPOCH.fullmatch(s):
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=int(s))
+        try:
+            return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=int(s))
+        except (OverflowError, ValueError):
+            return None
     return None
 
 

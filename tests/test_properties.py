@@ -18,7 +18,9 @@ TIMEISH = st.one_of(
     st.text(alphabet="0123456789-:T .+Zz", max_size=32),
     st.datetimes(min_value=dt.datetime(1970, 1, 2), max_value=dt.datetime(2100, 1, 1)).map(
         lambda d: d.isoformat(sep=" ")),
-    st.integers(min_value=-10**11 + 1, max_value=10**11 - 1).map(str),
+    st.integers(min_value=-10**13, max_value=10**13).map(str),
+    st.sampled_from(["-62135510400", "-62135510401", "-62135596800", "253402300799", "253402300800", "000000000000", "9" * 30,
+                     "0001-01-01T00:00:00+05:00", "9999-12-31 23:59:59-05:00"]),
 )
 
 
