@@ -251,6 +251,11 @@ def statuses_listing_report(spark, folder):
     return R.listing(read_input(spark, folder, "tx_statuses"), "transaction_status_id", cap=None)
 
 
+def source_systems_listing_report(spark, folder):
+    utc_session(spark)
+    return R.listing(read_input(spark, folder, "source_systems"), "source_system_id", cap=None)
+
+
 def rules_listing_report(spark, folder):
     utc_session(spark)
     return R.listing(read_input(spark, folder, "validation_rules"), "id", cap=None)

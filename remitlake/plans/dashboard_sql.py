@@ -295,3 +295,5 @@ SELECT load_id, source_system_name, mode, total_rows, duration_seconds,
 FROM history
 WHERE end_time IS NOT NULL AND duration_seconds > 0 AND total_rows IS NOT NULL
 ORDER BY load_id"""
+
+SOURCE_SYSTEMS_LISTING = "SELECT source_system_id, source_system_name, created_at FROM source_systems"

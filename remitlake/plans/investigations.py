@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.text import display_name
 from remitlake.operators import classify as K
+from remitlake.operators.components import connected_groups
 from remitlake.operators.numbering import dense_ordinal
 from remitlake.operators.reporting import apply_filters
 from remitlake.operators.rules import load_rules, violations
@@ -194,3 +195,25 @@ def filtered_transactions_report(spark: SparkSession, folder: str) -> DataFrame:
         dwh_transactions(read_input(spark, folder, "ledger")).where("transaction_date between date'2025-01-01' and date'2025-01-31'"),
         {"status": ["completed", "pending"], "currency": ["HKD", "USD", "EUR"]}, {"amount": (Decimal("100.00"), Decimal("9000.00"))})
     return apply_filters(V.transactions_raw(payments, users), {"sender": names})
+
+
+# ------------------------------------------------------------ cases
+
+def flagged_user_groups(ledger: DataFrame, flags: DataFrame) -> DataFrame:
+    """Users connected through flagged payments, directly or over others, as one case each.
+
+    A group is known by its smallest user id.  ``group_payments`` counts the flagged
+    payments between its users, each once however often it was flagged.
+    """
+    flagged = ledger.join(flags.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    links = flagged.groupBy(F.least("sender_id", "receiver_id").alias("a"), F.greatest("sender_id", "receiver_id").alias("b")).agg(
+        F.count("*").alias("payments"))
+    users = connected_groups(links.select("a", "b"))
+    totals = users.groupBy("group_id").agg(F.count("*").alias("group_users")).join(
+        links.join(users, F.col("a") == F.col("node")).groupBy("group_id").agg(F.sum("payments").alias("group_payments")), "group_id")
+    return users.join(totals, "group_id").select(F.col("node").alias("user_id"), "group_id", "group_users", "group_payments")
+
+
+def flagged_user_groups_report(spark: SparkSession, folder: str) -> DataFrame:
+    utc_session(spark)
+    return flagged_user_groups(read_input(spark, folder, "ledger"), read_input(spark, folder, "flagged_payments"))

@@ -20,6 +20,7 @@ from remitlake.plans import refresh as R
 from remitlake.plans import views as V
 from remitlake.plans import warehouse as W
 from remitlake.plans.dashboard import REPORT_TODAY
+from remitlake.plans.retries import retry_rejected
 from remitlake.session import new_run_folder, utc_session
 from remitlake.sources import schemas as S
 from remitlake.sources.messages import payment_messages, publish
@@ -180,6 +181,13 @@ def reload_exported_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.read_ledger(store).select(*S.FIELDS)
 
 
+def retry_rejected_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every rejected record on record, loaded again under today's users and rules."""
+    store = new_store(spark, folder, "retry")
+    return retry_rejected(store, read_input(spark, folder, "load_errors"), read_input(spark, folder, "app_users"),
+                          read_input(spark, folder, "validation_rules"))
+
+
 def staging_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Declared constraints of the ledger and master data, one result per check."""
     utc_session(spark)

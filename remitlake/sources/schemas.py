@@ -149,6 +149,7 @@ INPUTS = {
     "load_errors": LOAD_ERRORS,
     "flagged_payments": FLAGGED,
     "file_lines": FILE_LINES,
+    "source_systems": SOURCE_SYSTEMS,
     "topic_messages": MESSAGES,
     "metric_samples": METRIC_SAMPLES,
     "app_logs": APP_LOGS,
