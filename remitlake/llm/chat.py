@@ -6,7 +6,7 @@ stands between the merged turns.  Where a role or text holds one of these contro
 strings, a backslash goes behind its first character (``<\s>``); a string that
 already looks escaped gets one more, so the original always comes back.
 
-Everything is built-in Spark functions, in time linear in a conversation's turns.
+Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -65,6 +65,15 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.filter(F.split(formatted, "</s>"), lambda block: block != ""), turns))
 
 
+def trained_text(formatted: Column, mask: Column) -> Column:
+    """All text under the loss mask, without its escapes."""
+    def cut(done: Column, run: Column) -> Column:
+        text = F.concat(done["text"], unescape(F.substring(formatted, done["at"], run["chars"])))
+        return F.struct((done["at"] + run["chars"]).alias("at"), F.when(run["loss"], text).otherwise(done["text"]).alias("text"))
+
+    return F.aggregate(mask, F.struct(F.lit(1).alias("at"), F.lit("").alias("text")), cut, lambda done: done["text"])
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the result back and digest what it holds.
 
@@ -72,10 +81,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     turn, each followed by a line break), ``loss_chars`` and ``loss_sha256`` (all
     text under the loss mask, without its escapes) and ``formatted_chars``.
     """
-    back = format_conversations(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
+    back = format_conversations(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+                                              trained_text(F.col("formatted"), F.col("mask")).alias("trained"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == TRAINED_ROLE), lambda t: t["text"]), "")
     return back.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
-        F.char_length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -39,3 +40,16 @@ def test_adjacent_turns_of_one_role_share_a_block(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c")], "conv_id long, turn int, role string, text string")
     assert chat.format_conversations(turns).first()["formatted"] == "<s>[INST]user[/INST]a[+]b</s><s>[INST]assistant[/INST]c</s>"
     assert chat.conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_digests_equal_plain_ones(spark):
+    turns = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
+    talks = defaultdict(list)
+    for conv, turn, role, text in TURNS:
+        talks[conv].append((turn is not None, turn or 0, role or "", text or ""))
+    want = set()
+    for conv, rows in talks.items():
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(rows))
+        trained = "".join(text for *_, role, text in sorted(rows) if role == "assistant")
+        want.add((conv, len(rows), sha256(said.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()))
+    assert {tuple(r)[:5] for r in chat.conversation_digests(turns).collect()} == want
