@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 BLANK, NOT_BLANK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 WINDOW = 5
-PLACE_BITS = 24
 
 # Rule name -> SQL condition on the measurements under which a text fails.
 # A rule's bit is its place in this table; append new rules, never reorder.
@@ -44,13 +43,11 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """One row per text: its id and its measurements, all bigint.
 
     ``n_repeat_words`` counts the words inside five-word windows that occur at
-    least twice in the text.  A window is its hash; the hash's upper bits and the
-    window's place share one number, so a plain sort puts equal windows side by
-    side.  Each place with an equal neighbour then adds the words up to the next
-    such place, five at most.  Texts whose windows all differ skip the sort.
-    Places take 24 bits: a text may have 16 million words.
+    least twice in the text.  A window is its 64-bit hash; sorted with their places,
+    equal windows stand side by side.  Each place with an equal neighbour then adds
+    the words up to the next such place, five at most.  Texts whose windows all
+    differ skip the sort.
     """
-    places = (1 << PLACE_BITS) - 1
     text, words, windows, ranked = F.col("_text"), F.col("_words"), F.col("_windows"), F.col("_ranked")
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     rows = rows.select(id_col, "_text", F.filter(F.split("_text", BLANK + "+"), lambda w: w != "").alias("_words"))
@@ -59,14 +56,14 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)])).alias("_windows"))
     rows = rows.select("*", F.when(
         F.size(F.array_distinct(windows)) < F.size(windows),
-        F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~places)).bitwiseOR(i.cast("long"))))).alias("_ranked"))
+        F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))).alias("_ranked"))
 
     def same(x: Column, y: Column) -> Column:
-        return F.coalesce(F.shiftright(x.bitwiseXOR(y), PLACE_BITS) == 0, F.lit(False))
+        return F.coalesce(x["hash"] == y["hash"], F.lit(False))
 
     rows = rows.withColumn("_repeats", F.sort_array(F.transform(
         F.filter(ranked, lambda x, j: same(x, F.get(ranked, j - 1)) | same(x, F.get(ranked, j + 1))),
-        lambda x: x.bitwiseAND(F.lit(places)))))
+        lambda x: x["place"])))
     repeats = F.col("_repeats")
     covered = F.aggregate(
         F.transform(repeats, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(repeats, i + 1) - p, F.lit(WINDOW)))),
