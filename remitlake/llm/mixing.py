@@ -15,7 +15,7 @@ documents in a seeded order, whole documents at a time.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from remitlake.llm.staging import staged
 Source = str | None
 Pattern = tuple[Source, ...]
 
-MAX_PATTERNS = 10_000
 BUCKETS = 1 << 16
 
 
@@ -55,11 +54,45 @@ def capped_targets(sizes: Mapping[Source, int], weights: Mapping[Source, float],
     return targets
 
 
+def networks(patterns: Iterable[Pattern]) -> list[list[Pattern]]:
+    """Patterns that share sources, directly or over others; each list can be routed on its own."""
+    up: dict[Source, Source] = {}
+
+    def top(source: Source) -> Source:
+        while up.setdefault(source, source) != source:
+            up[source] = up[up[source]]
+            source = up[source]
+        return source
+
+    patterns = list(patterns)
+    for first, *others in patterns:
+        for other in others:
+            up[top(other)] = top(first)
+    found: dict[Source, list[Pattern]] = {}
+    for pattern in patterns:
+        found.setdefault(top(pattern[0]), []).append(pattern)
+    return list(found.values())
+
+
 def route(sizes: Mapping[Pattern, int], quotas: Mapping[Source, float], max_repeats: int) -> dict[tuple[Pattern, Source], int]:
     """Words that each pattern gives each of its sources: a cheapest largest flow.
 
-    Successive shortest paths over the residual network of patterns and sources.
+    A source whose documents belong to no other one needs no network.
     """
+    flows: dict[tuple[Pattern, Source], int] = {}
+    for patterns in networks(p for p in sizes if p):
+        if len(patterns) == 1 and len(patterns[0]) == 1:
+            [(source,)] = patterns
+            if words := min(round(quotas.get(source, 0)), max_repeats * sizes[source,]):
+                flows[(source,), source] = words
+        else:
+            sources = {s for p in patterns for s in p}
+            flows |= _cheapest_flow({p: sizes[p] for p in patterns}, {s: quotas[s] for s in sources if s in quotas}, max_repeats)
+    return flows
+
+
+def _cheapest_flow(sizes: Mapping[Pattern, int], quotas: Mapping[Source, float], max_repeats: int) -> dict[tuple[Pattern, Source], int]:
+    """Successive shortest paths over the residual network of patterns and sources."""
     edges: list[list] = []  # head, capacity left, cost; an edge's reverse is its neighbour in the list
     out: dict = {}
 
@@ -112,13 +145,11 @@ def mix(docs: DataFrame, quotas: Mapping[Source, float], max_repeats: int = 3, s
 
     Documents are ordered by a seeded hash of their id, in 65,536 steps a
     pattern, and a step is taken whole.  What is then missing or too much in a
-    pattern is made up by the one step whose words fit best.  The number of
-    patterns is limited to 10,000, since the network is solved on the driver.
+    pattern is made up by the one step whose words fit best.  The driver holds one
+    row per pattern; it solves a network for each set of overlapping sources.
     """
     sizes = {tuple(r["sources"]): r["words"] for r in
-             docs.groupBy("sources").agg(F.sum("size").alias("words")).limit(MAX_PATTERNS + 1).collect()}
-    if len(sizes) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} membership patterns")
+             docs.groupBy("sources").agg(F.sum("size").alias("words")).collect()}
     flows = route({p: n for p, n in sizes.items() if n}, quotas, max_repeats)
     segments = []
     for pattern, words in sizes.items():

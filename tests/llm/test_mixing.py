@@ -28,6 +28,21 @@ def test_flow_repeats_as_evenly_as_it_can():
     assert sum(n for (p, _), n in flows.items() if p == ("a",)) in range(150, 201)
 
 
+def test_separate_sources_are_routed_apart():
+    sizes = {(f"s{k}",): 10 + k for k in range(20_000)} | {("a", "b"): 100, ("b", "c"): 50}
+    quotas = {f"s{k}": 20.0 for k in range(20_000)} | {"a": 50, "b": 80, "c": 20}
+    flows = mixing.route(sizes, quotas, 3)
+    assert all(flows[(f"s{k}",), f"s{k}"] == 20 for k in range(20_000))
+    assert sum(n for (_, s), n in flows.items() if s in "abc") == 150
+    assert sorted(map(len, mixing.networks(sizes)))[-2:] == [1, 2]
+
+
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "'one two three' text", "concat('s', id) source")
+    mixed = mixing.mix_by_rank(docs)
+    assert mixed.count() == 20_000
+
+
 def test_mix_reaches_targets_with_whole_documents(spark, prose):
     rows = [(i, " ".join(prose(i, 3 + i % 7)), ("a", "b", "c", None)[(i * i) % 4 if i % 3 else 0], "extra") for i in range(3000)]
     rows += [(5000, None, "a", ""), (5001, "", None, ""), (5002, "  ", "b", ""), (7, rows[7][1], rows[7][2], "again")]
