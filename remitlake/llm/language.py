@@ -9,7 +9,6 @@ almost as few bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -20,7 +19,6 @@ from pyspark.sql import types as T
 
 UNKNOWN = "und"
 BLOCK_BYTES = 8192
-LETTER = re.compile(r"[^\W\d_]")
 ASCII_WORDS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -30,7 +28,7 @@ def letters(text: str | None) -> bytes:
     Empty if the text has no letter of any script.
     """
     kept = b" ".join((text or "").lower().encode("utf-8", "replace").translate(ASCII_WORDS).split())
-    return b" %b " % kept if kept and LETTER.search(text) else b""
+    return b" %b " % kept if kept and any(map(str.isalpha, text)) else b""
 
 
 def learn(labelled: DataFrame, sample_docs: int = 100, sample_chars: int = 1000) -> dict[str, bytes]:

@@ -17,10 +17,10 @@ def test_held_out_accuracy(spark, medium_dir):
 
 def test_odd_rows(spark):
     samples = {"aa": b" banana papaya banana " * 30, "ii": b" kiwi miri kiwi pilipili " * 30}
-    rows = [(None, 1), ("", 2), ("12 -- !?", 3), ("KIWI, kiwi; pilipili!", 4), ("banana " * 90_000, 5), ("banana " * 90_000, 5), ("· ", 6)]
+    rows = [(None, 1), ("", 2), ("12 -- !?", 3), ("KIWI, kiwi; pilipili!", 4), ("banana " * 90_000, 5), ("banana " * 90_000, 5), ("· ", 6), ("½ ² Ⅷ", 7)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "text string, doc_id int, score string")
     found = sorted((r["doc_id"], r["lang_pred"], r["rejected"]) for r in language.identify(docs, samples).collect())
-    assert found == [(1, "und", True), (2, "und", True), (3, "und", True), (4, "ii", False), (5, "aa", False), (5, "aa", False), (6, "und", True)]
+    assert found == [(1, "und", True), (2, "und", True), (3, "und", True), (4, "ii", False), (5, "aa", False), (5, "aa", False), (6, "und", True), (7, "und", True)]
 
 
 def test_long_undecided_text_is_rejected(spark):
