@@ -9,8 +9,8 @@ table and rewrites only the date partitions it touches.  ``by="key"`` takes
 every ledger row whose ``transaction_id`` the warehouse lacks, so late rows
 are kept; ``by="event_time"`` takes rows strictly after the warehouse's
 latest ``transaction_datetime`` (a high-water mark), which skips late and
-equal-time rows.  Merged partitions are written to the run folder first and
-then swapped in, so no partition is overwritten while it is being read.
+equal-time rows.  ``refresh_from_loads`` needs no comparison: it remembers which
+loads it has merged and takes the others.
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remitlake.functions import dates as D
 from remitlake.operators.quality import mart_suite, run_checks, warehouse_suite
+from remitlake.plans import loads as L
 from remitlake.plans import warehouse as W
-from remitlake.sources.tables import Store
+from remitlake.sources import schemas as S
+from remitlake.sources.tables import Store, conform
 
 DWH_TX = "dwh/transactions"
+MERGED = "dwh/merged_loads"
 
 
 class CheckFailed(RuntimeError):
@@ -91,28 +95,26 @@ def new_rows(source: DataFrame, target: DataFrame, by: str = "key") -> DataFrame
     raise ValueError(f"unknown incremental mode {by!r}")
 
 
-def upsert_partitions(store: Store, table: str, delta: DataFrame, key: str, partition: str) -> int:
+def upsert_partitions(store: Store, table: str, delta: DataFrame, key: str, partition: str, new_keys: bool = False) -> int:
     """Merge ``delta`` into a partitioned table: rows with a delta key are
-    replaced; only partitions holding delta rows or replaced rows are
-    rewritten.  Returns the number of partitions rewritten."""
+    replaced; only partitions holding delta rows or replaced rows are read in full and
+    rewritten, once.  With ``new_keys`` the table is known to hold no delta key, so
+    it isn't searched for them.  Returns the number of partitions rewritten."""
     spark = store.spark
     run = f"{store.root}/_runs/upsert-{uuid.uuid4().hex[:12]}"
     delta.write.parquet(f"{run}/delta")
     delta = spark.read.parquet(f"{run}/delta")
     target = spark.read.parquet(store.path(table))
-    delta_keys = delta.select(key).distinct()
-    replaced = target.join(delta_keys, key, "left_semi")
-    touched = delta.select(partition).union(replaced.select(partition)).distinct()
-    touched.write.parquet(f"{run}/touched")
-    touched = spark.read.parquet(f"{run}/touched")
-    kept = target.join(touched, partition, "left_semi").join(delta_keys, key, "left_anti")
-    merged = kept.unionByName(delta.select(*target.columns))
-    merged.repartitionByRange(partition, key).write.partitionBy(partition).parquet(f"{run}/merged")
-    n = touched.count()
-    if n:
-        store.overwrite(spark.read.parquet(f"{run}/merged"), table, partition_by=[partition], dynamic=True,
-                        cluster_by=[key])
-    return n
+    keys = delta.select(key).distinct()
+    touched = delta.select(partition)
+    if not new_keys:
+        touched = touched.union(target.join(keys, key, "left_semi").select(partition))
+    values = [row[0] for row in touched.distinct().collect()]  # partitions, such as days
+    if values:
+        kept = target.where(F.col(partition).isin(values)).join(keys, key, "left_anti")
+        # The rewritten partitions replace the ones they were read from when the write commits.
+        store.overwrite(kept.unionByName(delta.select(*target.columns)), table, partition_by=[partition], dynamic=True, cluster_by=[key])
+    return len(values)
 
 
 def incremental_refresh(store: Store, ledger: DataFrame, by: str = "key") -> DataFrame:
@@ -123,7 +125,41 @@ def incremental_refresh(store: Store, ledger: DataFrame, by: str = "key") -> Dat
         store.overwrite(source, DWH_TX, partition_by=["transaction_date"], cluster_by=["transaction_id"])
     else:
         target = spark.read.parquet(store.path(DWH_TX))
-        upsert_partitions(store, DWH_TX, new_rows(source, target, by), "transaction_id", "transaction_date")
+        upsert_partitions(store, DWH_TX, new_rows(source, target, by), "transaction_id", "transaction_date", new_keys=by == "key")
+    return spark.read.parquet(store.path(DWH_TX))
+
+
+def unmerged_rows(store: Store) -> DataFrame:
+    """Ledger rows of closed loads that no refresh has merged yet; reads only those loads' files."""
+    written = store.spark.read.schema(T.StructType([*S.LEDGER.fields, T.StructField("writer", T.StringType())])).parquet(store.path("ledger"))
+    merged = store.read_written(MERGED)
+    loads = written.select("writer", "load_id").distinct().join(L.committed_load_ids(store), "load_id", "left_semi")
+    if merged is not None:
+        written = written.where(~F.col("writer").isin([r[0] for r in merged.select("writer").distinct().collect()]))
+    return written.join(loads.select("load_id").distinct(), "load_id", "left_semi")
+
+
+def refresh_from_loads(store: Store) -> DataFrame:
+    """Bring the warehouse payments table up to date with the loads of ``store``; returns the table.
+
+    The refresh keeps a record of the loads it has merged.  It reads the other closed
+    loads and the dates that their payments touch, nothing else: loads only add ids
+    that the ledger lacked.  A refresh that stopped before its record was written
+    merges the same rows again, with the same result.
+    """
+    spark = store.spark
+    first = not store.written(DWH_TX)
+    if not store.written("ledger"):
+        return incremental_refresh(store, L.read_ledger(store)) if first else spark.read.parquet(store.path(DWH_TX))
+    rows = unmerged_rows(store)
+    writers = rows.select("writer").distinct()
+    run = f"{store.root}/_runs/merged-{uuid.uuid4().hex[:12]}"
+    writers.write.parquet(run)
+    if first:
+        incremental_refresh(store, L.read_ledger(store))
+    else:
+        upsert_partitions(store, DWH_TX, W.dwh_transactions(conform(rows, S.LEDGER)), "transaction_id", "transaction_date", new_keys=True)
+    store.append(spark.read.schema("writer string").parquet(run), MERGED)
     return spark.read.parquet(store.path(DWH_TX))
 
 

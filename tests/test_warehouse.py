@@ -21,10 +21,10 @@ from remitlake.plans import refresh as R
 from remitlake.plans import views as V
 from remitlake.plans import warehouse as W
 from remitlake.plans.dashboard import REPORT_AS_OF
-from remitlake.plans.loads import utc_now
+from remitlake.plans.loads import read_ledger, utc_now
 from remitlake.sources import schemas as S
 from remitlake.sources.messages import decode_messages, payment_messages
-from remitlake.sources.tables import Store, read_input
+from remitlake.sources.tables import Store, input_store, read_input
 
 
 def test_calendar_days_and_attributes(spark):
@@ -169,6 +169,25 @@ def test_incremental_equals_full_refresh(spark, medium_dir):
     assert got.select(*cols).exceptAll(full).count() == 0 and full.exceptAll(got.select(*cols)).count() == 0
 
 
+def test_refresh_from_loads_reads_new_loads_and_touched_dates(spark, small_dir, monkeypatch):
+    store = input_store(spark, small_dir, tempfile.mkdtemp(prefix="refresh-"))
+    R.refresh_from_loads(store)
+    J.run_file_load(spark, small_dir, store, max_files=3)
+    plans = []
+    overwrite = store.overwrite
+    monkeypatch.setattr(store, "overwrite", lambda df, table, **how: (plans.append((table, df)), overwrite(df, table, **how)))
+    loads = R.unmerged_rows(store).select("load_id", F.to_date("timestamp").alias("day")).distinct().collect()
+    found = R.refresh_from_loads(store)
+    [(table, merged)] = plans
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert table == R.DWH_TX and len({r["load_id"] for r in loads}) <= 3 and "PartitionFilters: [transaction_date" in plan.replace("isnotnull(transaction_date#", "")
+    want = W.dwh_transactions(read_ledger(store))
+    assert found.count() == want.count() and want.exceptAll(found.select(*want.columns)).count() == 0
+    assert R.unmerged_rows(store).count() == 0
+    J.run_file_load(spark, small_dir, store)
+    assert R.refresh_from_loads(store).count() == read_ledger(store).count() > want.count()
+
+
 def test_upsert_rewrites_only_touched_partitions(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="upsert-"))
     base = spark.createDataFrame([("a", 1, dt.date(2025, 1, 1)), ("b", 1, dt.date(2025, 1, 2))],
