@@ -54,13 +54,9 @@ def apply_filters(df: DataFrame, values: Mapping[str, Iterable] | None = None,
 
 
 def filter_options(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Distinct non-null values offered by each filter, as ``(filter, value)`` text rows."""
-    parts = [df.select(F.lit(name).alias("filter"), expr.cast("string").alias("value"))
-             for name, expr in columns.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull()).distinct()
+    """Distinct non-null values offered by each filter, as ``(filter, value)`` text rows; ``df`` is read once."""
+    options = F.array(*[F.struct(F.lit(name).alias("filter"), expr.cast("string").alias("value")) for name, expr in columns.items()])
+    return df.select(F.inline(options)).where(F.col("value").isNotNull()).distinct()
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:

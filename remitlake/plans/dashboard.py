@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitlake.plans import reports as R
 from remitlake.plans import views as V
@@ -21,11 +22,17 @@ from remitlake.sources.tables import read_input
 # Reporting instant (UTC) of the delivered data, and its calendar day.
 REPORT_AS_OF = dt.datetime(2025, 12, 20, 12, tzinfo=dt.timezone.utc)
 REPORT_TODAY = REPORT_AS_OF.date()
+# No report on the last month or the last 30 days needs a payment from before this instant.
+RECENT = dt.datetime.combine(REPORT_TODAY - dt.timedelta(days=31), dt.time(), dt.timezone.utc)
 
 
-def load_mart(spark: SparkSession, folder: str, as_of: dt.date = REPORT_TODAY) -> Mart:
+def load_mart(spark: SparkSession, folder: str, as_of: dt.date = REPORT_TODAY, since: dt.datetime | None = None) -> Mart:
+    """The star schema of the payments made since an instant, or of all of them."""
     utc_session(spark)
-    return mart_from_tables(spark, read_input(spark, folder, "ledger"), read_input(spark, folder, "app_users"),
+    ledger = read_input(spark, folder, "ledger")
+    if since is not None:
+        ledger = ledger.where(F.col("timestamp") >= F.lit(since))
+    return mart_from_tables(spark, ledger, read_input(spark, folder, "app_users"),
                             read_input(spark, folder, "currencies"), read_input(spark, folder, "tx_statuses"),
                             as_of)
 
@@ -40,8 +47,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return V.transactions_raw(*_payments(spark, folder))
 
 
-def _view(spark: SparkSession, folder: str) -> DataFrame:
-    return V.transactions_by_currency_status(load_mart(spark, folder))
+def _view(spark: SparkSession, folder: str, since: dt.datetime | None = None) -> DataFrame:
+    return V.transactions_by_currency_status(load_mart(spark, folder, since=since))
 
 
 def _violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +89,7 @@ def top_days_report(spark, folder):
 
 
 def net_flow_report(spark, folder):
-    return V.net_flow(load_mart(spark, folder), REPORT_AS_OF)
+    return V.net_flow(load_mart(spark, folder, since=RECENT), REPORT_AS_OF)
 
 
 def user_violations_report(spark, folder):
@@ -105,7 +112,7 @@ def total_transactions_report(spark, folder):
 
 
 def total_transactions_30d_report(spark, folder):
-    return R.total_transactions_period(_view(spark, folder), REPORT_TODAY)
+    return R.total_transactions_period(_view(spark, folder, RECENT), REPORT_TODAY)
 
 
 def avg_per_day_report(spark, folder):
@@ -113,7 +120,7 @@ def avg_per_day_report(spark, folder):
 
 
 def avg_per_day_30d_report(spark, folder):
-    return R.avg_per_day_period(_view(spark, folder), REPORT_TODAY)
+    return R.avg_per_day_period(_view(spark, folder, RECENT), REPORT_TODAY)
 
 
 def completed_pct_report(spark, folder):
@@ -157,7 +164,7 @@ def previous_day_transactions_report(spark, folder):
 
 
 def filter_options_report(spark, folder):
-    return R.transaction_filter_options(_raw(spark, folder))
+    return R.transaction_filter_options(*_payments(spark, folder))
 
 
 # ----------------------------------------------------------------- users dashboard

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions import dates as D
+from remitlake.functions.text import display_name
 from remitlake.operators.reporting import (filter_options, in_period, page, percentile_rank, pivot_counts,
                                            share_of_total, top_rows)
 from remitlake.plans import views as V
@@ -237,16 +238,22 @@ def listing(df: DataFrame, key: str, cap: int | None = 1_000) -> DataFrame:
     return ordered.limit(cap) if cap is not None else ordered
 
 
-def transaction_filter_options(raw: DataFrame) -> DataFrame:
-    """Values offered by the date, sender, receiver, status and currency filters."""
-    return filter_options(raw, {
+def transaction_filter_options(payments: DataFrame, users: DataFrame) -> DataFrame:
+    """Values offered by the date, sender, receiver, status and currency filters.
+
+    The parties' distinct ids are found first, then their names.
+    """
+    found = filter_options(payments, {
         "date": F.date_format(F.col("transaction_date"), "yyyy-MM-dd"),
-        "sender": F.col("sender"),
-        "receiver": F.col("receiver"),
+        "sender": F.col("sender_id"),
+        "receiver": F.col("receiver_id"),
         "status": F.col("status"),
         "currency": F.col("currency"),
     })
-
+    party = F.col("filter").isin("sender", "receiver")
+    names = users.select(F.col("user_id").cast("string").alias("_id"), display_name(F.col("first_name"), F.col("last_name")).alias("_name"))
+    named = found.join(names, party & (F.col("value") == F.col("_id")), "left")
+    return named.select("filter", F.when(party, F.col("_name")).otherwise(F.col("value")).alias("value")).where("value is not null").distinct()
 
 
 def load_throughput(history: DataFrame) -> DataFrame:
