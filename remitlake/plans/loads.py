@@ -23,14 +23,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.operators import classify as K
+from remitlake.operators.components import connected_groups
 from remitlake.operators.rules import load_rules
 from remitlake.plans import known_ids
 from remitlake.plans.views import latest_audit
@@ -322,49 +324,53 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
     return FileLoadResult(records, closing.join(files.select("file_name"), "file_name"), vio, run)
 
 
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Accept files of a group in name order, unless an accepted one holds one of their ids.
+
+    Rows (``group_id``, ``file_name``, ``transaction_id``) arrive sorted, and are
+    judged as they stream by; only the ids that accepted files took are kept.
+    """
+    group, name, ids, taken = None, None, set(), set()
+
+    def accepted() -> list[str]:
+        if name is None or not taken.isdisjoint(ids):
+            return []
+        taken.update(ids)
+        return [name]
+
+    for batch in batches:
+        names = []
+        for row_group, row_name, row_id in zip(*(batch.column(c).to_pylist() for c in ("group_id", "file_name", "transaction_id"))):
+            if (row_group, row_name) != (group, name):
+                names += accepted()
+                if row_group != group:
+                    taken = set()
+                group, name, ids = row_group, row_name, set()
+            ids.add(row_id)
+        yield pa.RecordBatch.from_pydict({"file_name": pa.array(names, pa.string())})
+    yield pa.RecordBatch.from_pydict({"file_name": pa.array(accepted(), pa.string())})
+
+
 def _resolve_all_or_nothing(spark, classified: DataFrame, files_all: DataFrame, run: str) -> DataFrame:
     """Decide which files an all-or-nothing run accepts.
 
     A file is a candidate when it has no schema error and no integrity error
     of its own (ids are checked within the file and against the ledger).  In
     name order, a candidate is accepted unless it shares an id with an
-    earlier accepted file.  Only ids held by two or more candidates matter;
-    they are resolved in rounds of per-id aggregates (never pairs of files):
-    a file is rejected once an earlier file holding one of its ids is
-    accepted, and accepted once it is the first undecided holder of each of
-    its shared ids with no accepted holder before it.
+    earlier accepted file.  Only ids held by two or more candidates matter.
+    Candidates connected over such ids form a group; every group is settled in
+    one pass, apart from the others.
     """
-    cand = files_all.where((F.col("s") == 0) & (F.col("i") == 0)).select("file_name")
-    held = classified.join(cand, "file_name", "left_semi") \
-        .select("transaction_id", "file_name").distinct()
-    shared_ids = held.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("holders")) \
-        .where(F.col("holders") > 1).select("transaction_id")
-    shared = held.join(shared_ids, "transaction_id", "left_semi")
-    shared.write.parquet(f"{run}/shared_ids")
+    cand = files_all.where((F.col("s") == 0) & (F.col("i") == 0)).select("file_name", "load_id")
+    held = classified.select("transaction_id", "file_name").join(cand, "file_name").distinct()
+    shared_ids = held.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("holders"), F.min("load_id").alias("first")) \
+        .where(F.col("holders") > 1).select("transaction_id", "first")
+    held.join(shared_ids, "transaction_id").write.parquet(f"{run}/shared_ids")
     shared = spark.read.parquet(f"{run}/shared_ids")
-
-    state = cand.withColumn("state", F.lit("undecided"))
-    rnd = 0
-    while True:
-        rnd += 1
-        s = shared.join(state, "file_name")
-        per_id = s.groupBy("transaction_id").agg(
-            F.min(F.when(F.col("state") == "accepted", F.col("file_name"))).alias("first_accepted"),
-            F.min(F.when(F.col("state") == "undecided", F.col("file_name"))).alias("first_undecided"))
-        marks = s.where(F.col("state") == "undecided").join(per_id, "transaction_id").groupBy("file_name").agg(
-            F.max((F.col("first_accepted") < F.col("file_name")).cast("int")).alias("blocked"),
-            F.min((F.col("first_undecided") == F.col("file_name")).cast("int")).alias("ready"))
-        nxt = state.join(marks, "file_name", "left").select(
-            "file_name",
-            F.when(F.col("state") != "undecided", F.col("state"))
-            .when(F.coalesce(F.col("blocked"), F.lit(0)) == 1, F.lit("rejected"))
-            .when(F.coalesce(F.col("ready"), F.lit(1)) == 1, F.lit("accepted"))
-            .otherwise(F.lit("undecided")).alias("state"))
-        path = f"{run}/conflict_state_{rnd}"
-        nxt.write.parquet(path)
-        state = spark.read.parquet(path)
-        if state.where(F.col("state") == "undecided").limit(1).count() == 0:
-            break
-    accepted = state.where(F.col("state") == "accepted").select("file_name", F.lit(True).alias("accepted"))
-    out = files_all.join(accepted, "file_name", "left")
-    return out.withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+    groups = connected_groups(shared.select(F.col("first").alias("a"), F.col("load_id").alias("b")))
+    rows = shared.join(groups, F.col("load_id") == F.col("node")).select("group_id", "file_name", "transaction_id")
+    settled = rows.repartition("group_id").sortWithinPartitions("group_id", "file_name").mapInArrow(_settle, "file_name string")
+    settled.write.parquet(f"{run}/settled")
+    free = cand.select("file_name").join(shared.select("file_name").distinct(), "file_name", "left_anti")
+    accepted = free.unionByName(spark.read.schema("file_name string").parquet(f"{run}/settled")).withColumn("accepted", F.lit(True))
+    return files_all.join(accepted, "file_name", "left").withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))

@@ -116,6 +116,22 @@ def test_all_or_nothing_matches(spark):
     assert got == want
 
 
+def test_chained_files_are_settled_in_name_order(spark, tmp_path):
+    """File k shares one id with file k + 1; some also share one with a file further on."""
+    n = 600
+    held = {f"f{k:04}": {f"tx{k}", f"tx{k + 1}"} | ({f"far{k % 50}"} if k % 7 == 0 else set()) for k in range(n)}
+    held["alone"], held["bad"] = {"tx-alone"}, {"tx0"}
+    taken, want = set(), set()
+    for name in sorted(held):
+        if name != "bad" and taken.isdisjoint(held[name]):
+            want.add(name)
+            taken |= held[name]
+    classified = spark.createDataFrame([(name, i) for name, ids in held.items() for i in ids], "file_name string, transaction_id string")
+    files = spark.createDataFrame([(name, k, 0, int(name == "bad")) for k, name in enumerate(sorted(held))], "file_name string, load_id long, s int, i int")
+    out = L._resolve_all_or_nothing(spark, classified, files, f"{tmp_path}/run").collect()
+    assert {r["file_name"] for r in out if r["accepted"]} == want and len(out) == len(held)
+
+
 def test_crashed_load_leaves_nothing_visible(spark, small_dir):
     store = _store(spark, small_dir, "crash")
     lines = read_input(spark, small_dir, "file_lines")
