@@ -16,9 +16,14 @@ from remitlake.llm.staging import ship_library, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and long ones whose language can't be told."""
+    """Drop documents without letters and long ones whose language can't be told.
+
+    If no document has a label, no language can be learned and all documents stay.
+    """
     ship_library(spark)
     samples = language.learn(docs)
+    if not samples:
+        return docs
     judged = language.identify(docs.select(F.struct("*").alias("row"), "text"), samples)
     return judged.where("not rejected").select("row.*")
 
