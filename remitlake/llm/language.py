@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 UNKNOWN = "und"
 BLOCK_BYTES = 8192
+ROWS_JUDGED = 500  # rows that a task holds as Python strings at a time
 ASCII_WORDS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -99,7 +100,7 @@ def identify(docs: DataFrame, samples: Mapping[str, bytes], min_margin: float =
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = Classifier(samples)
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS_JUDGED) for whole in batches for k in range(0, whole.num_rows, ROWS_JUDGED)):
             texts = [text.as_py() for text in batch.column(names.index("text"))]
             found = [classify(text) for text in texts]
             rejected = [lang == UNKNOWN or score < min_margin and len(text.encode("utf-8", "replace")) >= min_bytes

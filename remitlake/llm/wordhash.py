@@ -17,7 +17,7 @@ U64 = np.uint64
 BASE = U64(0x9E3779B97F4A7C15)
 BASE_INVERSE = U64(pow(int(BASE), -1, 1 << 64))
 SHINGLE_BASE = U64(0xD6E8FEB86659FD93)
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
