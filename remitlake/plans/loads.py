@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from remitlake.operators import classify as K
 from remitlake.operators.components import connected_groups
 from remitlake.operators.rules import load_rules
-from remitlake.plans import known_ids
+from remitlake.plans import daily_totals, known_ids
 from remitlake.plans.views import latest_audit
 from remitlake.sources import schemas as S
 from remitlake.sources.records import bind_records
@@ -54,10 +54,21 @@ REJECTED = "rejected_errors_detected"
 
 # ------------------------------------------------------------------ store views
 
+WITHDRAWN = "audit/withdrawn_loads"
+
+
+def not_withdrawn(store: Store, rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``load_id``) without those of withdrawn loads; rows without a load stay."""
+    if not store.written(WITHDRAWN):
+        return rows
+    withdrawn = store.spark.read.schema("load_id bigint").parquet(store.path(WITHDRAWN))
+    return rows.join(withdrawn, "load_id", "left_anti")
+
+
 def committed_load_ids(store: Store) -> DataFrame:
-    """Loads whose closing audit row exists."""
+    """Loads whose closing audit row exists and that were not withdrawn."""
     audit = store.read("load_audit")
-    return audit.where(F.col("end_time").isNotNull()).select("load_id").distinct()
+    return not_withdrawn(store, audit.where(F.col("end_time").isNotNull()).select("load_id").distinct())
 
 
 def read_closed(store: Store, table: str) -> DataFrame:
@@ -65,7 +76,7 @@ def read_closed(store: Store, table: str) -> DataFrame:
     schema = store.schema(table)
     parts = []
     if table in store.base:
-        parts.append(conform(store.spark.read.parquet(store.base[table]), schema))
+        parts.append(conform(not_withdrawn(store, store.spark.read.parquet(store.base[table])), schema))
     own = store.read_written(table)
     if own is not None:
         parts.append(conform(own.join(committed_load_ids(store), "load_id", "left_semi"), schema))
@@ -123,14 +134,16 @@ def write_output(store: Store, rows: DataFrame, table: str, writer: str) -> None
 
 
 def write_ledger(store: Store, accepted: DataFrame, writer: str) -> None:
-    """Write a load's accepted records to the ledger and to the table of known ids."""
+    """Write a load's accepted records to the ledger, the table of known ids and the daily totals."""
     write_output(store, ledger_rows(accepted), "ledger", writer)
     known_ids.remember(store, accepted, writer)
+    daily_totals.add(store, ledger_rows(accepted), writer)
 
 
 def ledger_lookup(store: Store, own_load: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """The duplicate check of a load: which candidate ids the visible ledger holds."""
-    return lambda candidates: known_ids.taken(store, candidates, committed_load_ids(store), own_load)
+    return lambda candidates: known_ids.taken(store, candidates, committed_load_ids(store), own_load,
+                                              lambda known: not_withdrawn(store, known))
 
 
 def write_audit(store: Store, rows: DataFrame, writer: str) -> None:
@@ -197,7 +210,7 @@ class FileLoadResult:
 
 def closed_files(store: Store) -> DataFrame:
     """Files whose file load has a closing audit row."""
-    latest = latest_audit(store.read("load_audit"))
+    latest = not_withdrawn(store, latest_audit(store.read("load_audit")))
     return latest.where((F.col("source_system_id") == FILE_SOURCE) & F.col("end_time").isNotNull()) \
         .select("file_name").distinct()
 
