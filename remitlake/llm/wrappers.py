@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -30,55 +31,67 @@ from remitlake.llm.staging import staged
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-MAIN, AROUND, DROPPED = "main", "around", "dropped"
+MAIN, AROUND, DROPPED, MUTED = "main", "around", "dropped", "muted"
 
-# Elements that hold no text of their own, and elements that run on within a block.
+# Elements without an end tag, and elements that stand on lines of their own.  All others run on within a line.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
-                   "time tt u var".split())
-# Elements whose start ends an open paragraph-like element of the same kind.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-        "option": {"option"}}
-RAW = frozenset("script style".split())
-# Elements, and words of class, id or role, that mark parts which aren't the article.
-DROPPED_ELEMENTS = frozenset("nav footer aside form script style noscript template iframe svg select button textarea head title dialog "
-                             "object canvas audio video menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS | frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption "
+                              "figure footer form head header hgroup html legend li main menu nav ol p pre search section summary table "
+                              "tbody td tfoot th thead tr ul".split())
+# Elements whose start ends an open element of these kinds.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+RAW = frozenset("script style textarea title".split())
+# Elements that aren't the article: whole parts of a page, and things within a line, whose surroundings stay one text.
+DROPPED_ELEMENTS = frozenset("nav footer aside form dialog menu search".split())
+MUTED_ELEMENTS = RAW | frozenset("noscript template iframe svg select button object canvas audio video".split())
+# A class, id or role tells that a part isn't the article if it consists of such words, alone or with names of boxes.
 DROPPED_WORDS = frozenset("ad ads advert advertisement adverts sponsor sponsored promo banner cookie cookies consent notice popup modal "
                           "newsletter subscribe sidebar nav navbar navigation menu breadcrumb breadcrumbs footer contentinfo "
                           "complementary search comment comments disqus respond replies related share sharing social widget".split())
 HEAD_WORDS = frozenset("header masthead".split())  # of a page; an article's own header belongs to it
+BOX_WORDS = frozenset("area articles bar block body bottom box button buttons column container content desktop form frame global group "
+                      "holder icons inner item items left links list main mobile outer overlay page panel posts primary reader region "
+                      "right row secondary section signup site slot thread top unit user wrap wrapper".split())
 ROOTS = frozenset("html body main article".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WORD_ENDS = re.compile(r"[^a-z0-9]+")
 DOUBTED = re.compile(r"[^#]*#[^/]*")  # path of a section that is named like a part around an article
 
 
+@lru_cache(maxsize=10_000)
+def _telling(name: str, telling: frozenset[str]) -> bool:
+    """Whether a class, id or role consists of telling words and names of boxes: ``cookie-notice``, but not ``social-history``."""
+    words = {w for w in WORD_ENDS.split(name) if w and not w.isdigit()}
+    return bool(words & telling) and words <= telling | BOX_WORDS
+
+
 def _part(name: str, attributes: str, inherited: str) -> tuple[str, str]:
-    """Which part of the page an element opens, and the element's name in paths.
+    """Which part of the page a block opens, and the block's name in paths.
 
-    Ids of headings, of elements within a line and of an article's sections are often
-    made from a heading's words, so they don't tell what the element is.  An article's
-    headings and sections are dropped only if a whole class or role says so.  A section
-    whose id has a telling word gets the id into its path, for the wrapper to judge.
+    Ids of headings and of an article's sections are often made from a heading's
+    words, so they don't tell what the element is.  A section whose id has a telling
+    word gets the id into its path, for the wrapper to judge.
     """
     if inherited == DROPPED or name in DROPPED_ELEMENTS:
         return DROPPED, name
     values = [(key.lower(), (a or b or c).lower()) for key, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
     section = inherited == MAIN and (name == "section" or any(key == "class" and "section" in v.split() for key, v in values))
-    ids = {w for key, v in values if key == "id" for w in WORD_ENDS.split(v)}
-    whole = section or inherited == MAIN and name in HEADINGS
-    words = {w for key, v in values if key != "id" for w in (v.split() if whole else WORD_ENDS.split(v))}
-    if not section and name not in HEADINGS and name not in INLINE:
-        words |= ids
-    if name not in ROOTS and (words & DROPPED_WORDS or inherited != MAIN and (name == "header" or words & HEAD_WORDS)):
+    names = [n for key, v in values if key != "id" or not section and name not in HEADINGS for n in v.split()]
+    if name not in ROOTS and (any(_telling(n, DROPPED_WORDS) for n in names)
+                              or inherited != MAIN and (name == "header" or any(_telling(n, HEAD_WORDS) for n in names))):
         return DROPPED, name
+    ids = {w for key, v in values if key == "id" for w in WORD_ENDS.split(v)}
     if section and ids & DROPPED_WORDS:
         name = f"{name}#{'-'.join(sorted(ids))}"
     return MAIN if inherited == MAIN or name in ("article", "main") or any(v == "main" for _, v in values) else inherited, name
 
 
 def page_stream(html: str) -> list[tuple[str, str]]:
-    """Path and text of every block, in page order; the path starts with the part it is in."""
+    """Path and text of every block, in page order; the path starts with the part it is in.
+
+    Elements within a line don't end a block, whether their own text is kept, as of
+    links and unknown elements, or left out, as of scripts and buttons.
+    """
     blocks: list[tuple[str, str]] = []
     stack: list[tuple[str, str, str]] = [("", AROUND, "")]  # element, part, path
     texts: list[str] = []
@@ -86,44 +99,46 @@ def page_stream(html: str) -> list[tuple[str, str]]:
     def flush() -> None:
         if texts:
             if text := " ".join(unescape("".join(texts)).split()):
-                blocks.append((f"{stack[-1][1]}:{stack[-1][2]}", text))
+                part, path = next((part, path) for _, part, path in reversed(stack) if part != MUTED)
+                blocks.append((f"{part}:{path}", text))
             texts.clear()
 
     at = 0
     while markup := MARKUP.search(html, at):
-        texts.append(html[at:markup.start()])
+        muted = stack[-1][1] == MUTED
+        if not muted:
+            texts.append(html[at:markup.start()])
         at = markup.end()
         closing, name, attributes = markup.groups()
         if name is None:
             continue
         name = name.lower()
         if name in VOID:
-            if name == "hr":
+            if name == "hr" and not muted:
                 flush()
-            elif name == "br":
+            elif name == "br" and not muted:
                 texts.append(" ")
-            continue
-        if closing:
-            if name in INLINE and stack[-1][0] != name:
-                continue
-            flush()
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
+        elif closing:
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0) if muted or name in BLOCKS else 0
+            if name in BLOCKS and not (depth and stack[depth][1] == MUTED or muted and not depth):
+                flush()
             if depth:
                 del stack[depth:]
-            continue
-        part, _ = _part(name, attributes, stack[-1][1])
-        if name in INLINE and part == stack[-1][1]:
-            continue
-        flush()
-        ended = ENDS.get(name, set())
-        while stack[-1][0] == "p" and name not in INLINE or stack[-1][0] in ended:
-            stack.pop()
-        part, label = _part(name, attributes, stack[-1][1])
-        if name in RAW:
-            end = re.compile(f"</{name}", re.I).search(html, at)
-            at = end.start() if end else len(html)
-        stack.append((name, part, f"{stack[-1][2]}/{label}"))
-    texts.append(html[at:])
+        elif muted or name in MUTED_ELEMENTS:
+            if name in RAW:
+                end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            elif not attributes.endswith("/"):
+                stack.append((name, MUTED, ""))
+        elif name in BLOCKS:
+            flush()
+            ended = ENDS.get(name, set())
+            while stack[-1][0] == "p" or stack[-1][0] in ended:
+                stack.pop()
+            part, label = _part(name, attributes, stack[-1][1])
+            stack.append((name, part, f"{stack[-1][2]}/{label}"))
+    if stack[-1][1] != MUTED:
+        texts.append(html[at:])
     flush()
     return blocks
 

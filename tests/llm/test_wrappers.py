@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from remitlake.llm import wrappers
 
 ARTICLE = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style><script>var t="</p><article>no";</script></head><body class="ads">
@@ -49,6 +51,24 @@ def test_ids_made_from_headings_drop_nothing(spark):
         (k, f"Related work\nText {k}\nSearch results\nFound {k}\nMore\nComments on ads\nLife {k}") for k in (1, 2)]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>Hello <script>x</script>world</p>", "Hello world"),
+    ("<p>Press <label>the</label> key</p>", "Press the key"),
+    ("<p>See <a class='related'>this</a> text</p>", "See this text"),
+    ("<p>An <x-term role=note>own</x-term> element<button><div>no</div></button>, here</p>", "An own element, here"),
+    ("<p>One<svg><path d='M0'/><title>no</title></svg>word<noscript><p>no</p></noscript>s</p><p>Two</p>", "Onewords\nTwo"),
+    ("<p>Open <button>no</p><p>Next</p>", "Open\nNext"),
+    ("<div class='social-history'><p>Body</p></div>", "Body"),
+    ("<div class='job-search-tips'><p>Body</p></div><p>Rest</p>", "Body\nRest"),
+    ("<div class='ad-slot-2'>no</div><div class='x related-posts'>no</div><p>Rest</p>", "Rest"),
+    ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
+])
+def test_elements_within_a_line_and_telling_names(html, text):
+    """Small made-up articles; the head has no end tag."""
+    stream = wrappers.page_stream(f"<html><head><title>no</title><body><article>{html}</article><footer>no</footer>")
+    assert wrappers.Wrapper.of_page(stream).article(stream) == text
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     pages = [[("main:/p", "a"), ("main:/h2", "x")], [("main:/p", "b"), ("main:/p", "c")]]
     wrapper = wrappers.Wrapper()
