@@ -94,10 +94,13 @@ def share_of_total(df: DataFrame, metric: str, name: str = "share") -> DataFrame
 
 def dense_rank_within(df: DataFrame, metric: str, n: int, descending: bool = True, name: str = "dr") -> DataFrame:
     """Rows whose dense rank by ``metric`` is at most ``n``; ties keep every row.
-    Apply to aggregated rows only: the rank is global."""
+
+    Only the ``n`` best distinct values are numbered, then rows are joined to them.
+    Rows without a ``metric`` have no rank and drop out.
+    """
     order = F.col(metric).desc() if descending else F.col(metric).asc()
-    ranked = df.withColumn(name, F.dense_rank().over(Window.orderBy(order)))
-    return ranked.where(F.col(name) <= n)
+    best = df.where(F.col(metric).isNotNull()).select(metric).distinct().orderBy(order).limit(n)
+    return df.join(best.withColumn(name, F.row_number().over(Window.orderBy(order))), metric).select(*df.columns, name)
 
 
 def percentile_rank(df: DataFrame, metric: str, name: str = "pct_rank") -> DataFrame:

@@ -87,8 +87,7 @@ def top_apps_levels(logs: DataFrame, apps: int = 5, levels: int = 3) -> DataFram
     l = logs.where(F.col("app_name").isNotNull())
     per_app_level = l.groupBy("app_name", "level").agg(F.count(F.lit(1)).alias("events"))
     per_app = per_app_level.groupBy("app_name").agg(F.sum("events").alias("n"))
-    top = per_app.withColumn("r", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("app_name")))) \
-        .where(F.col("r") <= apps).select("app_name", F.lit(True).alias("top"))
+    top = per_app.orderBy(F.col("n").desc(), "app_name").limit(apps).select("app_name", F.lit(True).alias("top"))
     grouped = per_app_level.join(top, "app_name", "left").select(
         F.when(F.col("top"), F.col("app_name")).otherwise(F.lit("Other")).alias("app"), "level", "events")
     per = grouped.groupBy("app", "level").agg(F.sum("events").alias("events"))
@@ -100,14 +99,23 @@ def top_apps_levels(logs: DataFrame, apps: int = 5, levels: int = 3) -> DataFram
         .where(F.col("events") > 0)
 
 
+BUCKET_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+BUCKETS_A_ROW = 10_000
+
+
 def log_histogram(logs: DataFrame, unit: str = "hour") -> DataFrame:
-    """Events per time bucket from the earliest to the latest bucket, empty buckets as 0."""
+    """Events per time bucket (``minute``, ``hour`` or ``day``) from the earliest to the latest, empty ones as 0.
+
+    The buckets are listed in stretches, so a time far off makes many rows but no huge one.
+    """
     bucket = F.date_trunc(unit, F.col("logged_at"))
     counts = logs.groupBy(bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("events"))
-    bounds = logs.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
-    step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    all_buckets = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"), step)).alias("bucket_start"))
+    width = BUCKET_MICROS[unit]
+    bounds = logs.agg(F.unix_micros(F.min(bucket)).alias("lo"), F.unix_micros(F.max(bucket)).alias("hi")).where("lo is not null")
+    stretches = bounds.select("hi", F.explode(F.sequence("lo", "hi", F.lit(width * BUCKETS_A_ROW))).alias("lo"))
+    stretch_end = F.least(F.col("hi"), F.col("lo") + width * (BUCKETS_A_ROW - 1))
+    all_buckets = stretches.select(F.explode(F.sequence("lo", stretch_end, F.lit(width))).alias("at")).select(
+        F.timestamp_micros("at").alias("bucket_start"))
     return all_buckets.join(counts, "bucket_start", "left").select(
         "bucket_start", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"))
 

@@ -62,16 +62,18 @@ def party_attributes(dim_user: DataFrame) -> DataFrame:
 
 
 def transaction_parties(mart: Mart) -> DataFrame:
-    """Fact rows with named parties and each party's own age buckets."""
+    """Fact rows with named parties and each party's own age buckets; each party is looked up once."""
     p = party_attributes(mart.dim_user)
+    unknown = F.lit(f"{D.UNKNOWN_TEXT} {D.UNKNOWN_TEXT}")
     s = p.select([F.col(c).alias(f"s_{c}") for c in p.columns])
     r = p.select([F.col(c).alias(f"r_{c}") for c in p.columns])
-    f = (mart.fact.join(_currency(mart), "currency_key").join(_status(mart), "transaction_status_key")
-         .join(s, F.col("sender_key") == F.col("s_user_key"))
-         .join(r, F.col("receiver_key") == F.col("r_user_key")))
+    f = (mart.payments.join(_currency(mart), "currency_key").join(_status(mart), "transaction_status_key")
+         .join(s, F.col("sender_key") == F.col("s_user_key"), "left")
+         .join(r, F.col("receiver_key") == F.col("r_user_key"), "left"))
     return f.select(
         "transaction_id", F.col("date_key").alias("date"),
-        F.col("s_name").alias("sender"), F.col("r_name").alias("receiver"),
+        F.when(F.col("s_user_key").isNull(), unknown).otherwise(F.col("s_name")).alias("sender"),
+        F.when(F.col("r_user_key").isNull(), unknown).otherwise(F.col("r_name")).alias("receiver"),
         "currency_code", "transaction_status", "amount",
         F.col("s_age_decade").alias("sender_age_decade"), F.col("s_life_stage").alias("sender_life_stage"),
         F.col("s_stage_label").alias("sender_stage_label"),

@@ -13,7 +13,7 @@ FACT_TRANSACTION = MART + "SELECT * FROM fact"
 
 # Payments, first and last time of the ledger's monthly partitions.
 LEDGER_BY_MONTH = """
-SELECT partition_name, count(tx_id), min(timestamp), max(timestamp)
+SELECT partition_name, count(tx_id) AS payments, min(timestamp) AS first_time, max(timestamp) AS last_time
 FROM (SELECT 'transactions_2025' || lpad(m::text, 2, '0') AS partition_name FROM range(1, 13) t(m) UNION ALL SELECT 'transactions_default')
 LEFT JOIN (SELECT *, CASE WHEN year(timestamp) = 2025 THEN 'transactions_' || strftime(timestamp, '%Y%m') ELSE 'transactions_default' END AS p
            FROM ledger) ON p = partition_name

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitlake.operators import reporting as P
+from remitlake.operators.telemetry import log_histogram
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,13 @@ def test_filter_options_skip_nulls(spark):
     df = spark.createDataFrame([("x", None), ("x", "y"), (None, "y")], "a string, b string")
     got = sorted(tuple(r) for r in P.filter_options(df, {"a": F.col("a"), "b": F.col("b")}).collect())
     assert got == [("a", "x"), ("b", "y")]
+
+
+def test_histogram_with_a_time_far_off(spark):
+    """A made-up log line of the year 1970 gives half a million empty hours, listed in stretches."""
+    logs = spark.sql("SELECT explode(array(timestamp'1970-01-01 05:30:00', timestamp'2025-03-01 00:00:00', timestamp'2025-03-01 00:59:59')) AS logged_at")
+    found = log_histogram(logs)
+    hours = (20148 * 24) - 5 + 1  # days from 1970-01-01 to 2025-03-01
+    assert found.agg({"events": "sum"}).first()[0] == 3 and found.count() == hours == found.select("bucket_start").distinct().count()
+    assert [r["events"] for r in found.where("events > 0").orderBy("bucket_start").collect()] == [1, 2]
+    assert log_histogram(logs.where("false")).count() == 0
