@@ -163,14 +163,21 @@ def rescreen_report(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ data quality of deliveries
 
 def field_errors(records: DataFrame, kind: str, source: str) -> DataFrame:
-    """How often each field fails per source; ``record`` and ``parties`` stand for whole records."""
+    """How often each field fails per source; ``record`` and ``parties`` stand for whole records.
+
+    Every record is judged once: its source's total and failures are counted side by
+    side, and only these counts are turned into rows.
+    """
     field = F.when(F.col("shape_error").isNotNull(), F.array(F.lit("record"))).otherwise(F.transform("schema_errors", lambda e: F.when(
         F.substring_index(e, ":", 1).isin(*S.FIELDS), F.substring_index(e, ":", 1)).otherwise("parties")))
     judged = K.validate(records).select(F.col(source).alias("source"), field.alias("fields"))
-    totals = judged.groupBy("source").agg(F.count("*").alias("records"))
-    failures = judged.select("source", F.explode("fields").alias("field")).groupBy("source", "field").agg(F.count("*").alias("failures"))
-    return failures.join(totals, "source").select(
-        F.lit(kind).alias("source_kind"), "source", "field", "failures", (F.col("failures") / F.col("records")).alias("share"))
+    names = ["record", *S.FIELDS, "parties"]
+    counts = judged.groupBy("source").agg(
+        F.count("*").alias("records"), *[F.count_if(F.array_contains("fields", name)).alias(name) for name in names])
+    failures = counts.select("source", "records", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("failures")) for name in names])).alias("f")).where("f.failures > 0")
+    return failures.select(F.lit(kind).alias("source_kind"), "source", "f.field", "f.failures",
+                           (F.col("f.failures") / F.col("records")).alias("share"))
 
 
 def field_error_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def bind_records(lines: DataFrame) -> DataFrame:
     headers = split.where(F.col("line_number") == 1).select(
         "file_name", F.transform("fields", lambda x: F.trim(x)).alias("header"))
     data = split.where(F.col("line_number") > 1)
-    bound = data.join(headers, "file_name", "left")
+    bound = data.join(F.broadcast(headers), "file_name", "left")  # one row per file; the records stay where they are
     fields = [F.get(F.col("fields"), F.array_position(F.col("header"), name).cast("int") - 1).alias(name)
               for name in FIELDS]
     n_fields, n_header = F.size("fields"), F.size("header")

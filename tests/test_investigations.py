@@ -37,3 +37,10 @@ def test_fields_fail_one_by_one(spark):
     messages = decode_messages(spark.createDataFrame([("t", v) for v in values], "topic string, value string"))
     found = {r["field"]: (r["failures"], round(r["share"] * 6)) for r in I.field_errors(messages, "topic", "topic").collect()}
     assert found == {"amount": (1, 1), "currency": (1, 1), "parties": (1, 1), "record": (2, 2), "status": (1, 1)}
+
+
+def test_every_record_is_judged_once(spark):
+    """Counting failures must not repeat the checks, which cost far more than the counting."""
+    messages = decode_messages(spark.createDataFrame([("t", "[1]")], "topic string, value string"))
+    plan = I.field_errors(messages, "topic", "topic")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unsupported currency") == 1
