@@ -13,7 +13,8 @@ One classifier serves file loads and stream flushes:
 Outcome per record: ``schema_error``, ``integrity_error`` or ``accepted``.
 
 The duplicate check takes either the ledger's ids or a function that looks
-candidate ids up, such as ``remitlake.plans.known_ids.taken``.  First-claim ranking aggregates the minimum input position per id (a
+candidate ids up, such as ``remitlake.plans.known_ids.taken``.  First-claim ranking
+aggregates the minimum input position of every id that several records claim (a
 partial aggregate, safe for a hot id) and joins it back, instead of a window
 that would put all records of one id in one task.
 """
@@ -83,9 +84,8 @@ def validate(raw: DataFrame) -> DataFrame:
 LedgerIds = DataFrame | Callable[[DataFrame], DataFrame]
 
 
-def taken_ids(ledger_ids: LedgerIds, candidate_ids: DataFrame) -> DataFrame:
-    """The candidate ids already present in the ledger (distinct ``transaction_id``)."""
-    candidates = candidate_ids.select("transaction_id").distinct()
+def taken_ids(ledger_ids: LedgerIds, candidates: DataFrame) -> DataFrame:
+    """The ``candidates`` (distinct ``transaction_id``) already present in the ledger (distinct)."""
     if callable(ledger_ids):
         return ledger_ids(candidates)
     return ledger_ids.select("transaction_id").join(candidates, "transaction_id", "left_semi").distinct()
@@ -96,38 +96,43 @@ def check_integrity(valid: DataFrame, user_ids: DataFrame, ledger_ids: LedgerIds
     """Add ``integrity_error`` (null when the record may be inserted) to
     schema-valid records.  ``order`` names the input-order columns;
     ``claim_scope`` limits first-claim ranking to groups (e.g. per file).
-    With ``scratch``, the party-checked records are written once, so the id
-    checks that read them three times do not repeat the user joins."""
-    users = user_ids.select(F.col("user_id")).distinct()
-    s_users = users.select(F.col("user_id").alias("_s_user"))
-    r_users = users.select(F.col("user_id").alias("_r_user"))
-    v = (valid.join(s_users, valid["t_sender"] == s_users["_s_user"], "left")
-         .join(r_users, valid["t_receiver"] == r_users["_r_user"], "left"))
-    tid = F.col("transaction_id")
-    party_error = (F.when(F.col("_s_user").isNull(), F.format_string(
+
+    Only ids are compared and moved between tasks, never whole records: the checks
+    first list the unknown parties, the ids that are taken and those that several
+    records claim, then look each record up in these lists.  With ``scratch`` the lists
+    are written there, so the result doesn't change when the ledger grows."""
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        if scratch is None:
+            return rows
+        rows.write.mode("overwrite").parquet(f"{scratch}_{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{scratch}_{name}")
+
+    tid, keys = F.col("transaction_id"), ["transaction_id", *claim_scope]
+    parties = valid.select(F.explode(F.array("t_sender", "t_receiver")).alias("user_id")).distinct()
+    unknown = kept(parties.join(user_ids.select("user_id"), "user_id", "left_anti"), "unknown")
+    party_error = (F.when(F.col("_no_sender").isNotNull(), F.format_string(
         'Key (sender_id)=(%s) is not present in table "users".', F.col("t_sender").cast("string")))
-        .when(F.col("_r_user").isNull(), F.format_string(
+        .when(F.col("_no_receiver").isNotNull(), F.format_string(
             'Key (receiver_id)=(%s) is not present in table "users".', F.col("t_receiver").cast("string"))))
     length_error = F.when(F.length(tid) > C.MAX_ID_LENGTH,
                           F.lit("value too long for type character varying(50)"))
-    v = v.withColumn("_pre_error", F.coalesce(party_error, length_error)).drop("_s_user", "_r_user")
-    if scratch is not None:
-        v.write.mode("overwrite").parquet(scratch)
-        v = v.sparkSession.read.parquet(scratch)
-
-    taken = taken_ids(ledger_ids, v.where(F.col("_pre_error").isNull()))
-    taken = taken.withColumn("_taken", F.lit(True))
-    v = v.join(taken, "transaction_id", "left")
-    eligible = F.col("_pre_error").isNull() & F.col("_taken").isNull()
+    v = (valid.join(unknown.select(F.col("user_id").alias("_no_sender")), F.col("t_sender") == F.col("_no_sender"), "left")
+         .join(unknown.select(F.col("user_id").alias("_no_receiver")), F.col("t_receiver") == F.col("_no_receiver"), "left")
+         .withColumn("_pre_error", F.coalesce(party_error, length_error)).drop("_no_sender", "_no_receiver"))
+
+    eligible = v.where(F.col("_pre_error").isNull())
+    claims = kept(eligible.groupBy(*keys).agg(F.count("*").alias("_claims")), "claims")
+    candidates = claims.select("transaction_id")
+    taken = kept(taken_ids(ledger_ids, candidates.distinct() if claim_scope else candidates).withColumn("_taken", F.lit(True)), "taken")
+    several = kept(claims.where(F.col("_claims") > 1).select(*keys), "several")
     pos = F.struct(*[F.col(c) for c in order])
-    claim_keys = ["transaction_id", *claim_scope]
-    firsts = v.where(eligible).groupBy(*claim_keys).agg(F.min(pos).alias("_first"))
-    v = v.join(firsts, claim_keys, "left")
+    firsts = kept(eligible.join(several, keys, "left_semi").groupBy(*keys).agg(F.min(pos).alias("_first")), "firsts")
     dup_error = F.format_string("Key (transaction_id)=(%s) already exists.", tid)
     integrity = (F.when(F.col("_pre_error").isNotNull(), F.col("_pre_error"))
                  .when(F.col("_taken").isNotNull(), dup_error)
                  .when(pos != F.col("_first"), dup_error))
-    return v.withColumn("integrity_error", integrity).drop("_pre_error", "_taken", "_first")
+    return (v.join(taken, "transaction_id", "left").join(firsts, keys, "left")
+            .withColumn("integrity_error", integrity).drop("_pre_error", "_taken", "_first"))
 
 
 def classify(raw: DataFrame, rules: list[Rule], user_ids: DataFrame, ledger_ids: LedgerIds,
@@ -135,19 +140,19 @@ def classify(raw: DataFrame, rules: list[Rule], user_ids: DataFrame, ledger_ids:
     """Every input record with ``schema_errors``, ``violations``,
     ``integrity_error``, ``outcome`` and the typed fields.
 
-    With ``scratch`` (a folder in shared storage) the validated records are
-    written once and read back, so the key checks and their size probes do
-    not validate the input again."""
+    With ``scratch`` (a folder in shared storage) the validated records and the
+    findings of the key checks are written once and read back.  The result can then be
+    read repeatedly: nothing is validated or checked again."""
     checked = validate(raw)
     schema_ok = F.size("schema_errors") == 0
     checked = checked.withColumn("violations", F.when(schema_ok, violations(rules))
                                  .otherwise(F.array().cast("array<struct<violation_reason:string,"
                                                            "violation_severity:string>>")))
     if scratch is not None:
-        checked.write.mode("overwrite").parquet(scratch)
+        checked.write.mode("overwrite").option("compression", "zstd").parquet(scratch)
         checked = checked.sparkSession.read.parquet(scratch)
     good = check_integrity(checked.where(schema_ok), user_ids, ledger_ids, order, claim_scope,
-                           None if scratch is None else f"{scratch}_keys")
+                           scratch)
     bad = checked.where(~schema_ok).withColumn("integrity_error", F.lit(None).cast("string"))
     both = good.unionByName(bad)
     outcome = (F.when(F.size("schema_errors") > 0, F.lit(SCHEMA_ERROR))

@@ -260,7 +260,7 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
     prior = high_marks(store, writer)
 
     pending_lines = lines.join(files.select("file_name"), "file_name", "left_semi")
-    bind_records(pending_lines).write.parquet(f"{run}/raw")
+    bind_records(pending_lines).drop("line").write.option("compression", "zstd").parquet(f"{run}/raw")
     raw = spark.read.parquet(f"{run}/raw")
     scope = ["file_name"] if mode == ALL_OR_NOTHING else []
     classified = K.classify(raw, compiled, users.select("user_id"), ledger_lookup(store),
@@ -274,8 +274,7 @@ def load_files(store: Store, lines: DataFrame, users: DataFrame, rules: DataFram
         F.col("line_number").alias("err_line"),
         F.lit(prior["flagged_payments"]).alias("flag_base"),
     )
-    # Rows stay in input order, balanced over tasks whatever the sizes of the files.
-    classified.repartitionByRange("file_name", "line_number").write.parquet(f"{run}/classified")
+    classified.write.option("compression", "zstd").parquet(f"{run}/classified")
     classified = spark.read.parquet(f"{run}/classified")
 
     per_file = classified.groupBy("file_name").agg(
