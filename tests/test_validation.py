@@ -104,6 +104,17 @@ def test_messages_decode(spark):
     assert rows[5]["shape_error"] is None and rows[5]["transaction_id"] is None
 
 
+def test_decoded_fields_keep_their_text(spark):
+    """Numbers keep their written digits, strings and nested values their content."""
+    values = ['{"amount": 7265.00, "sender_id": 1e3, "receiver_id": 12345678901234567890.10, "status": {"amount": 7}}',
+              '{"amount": "-5.10", "status": "{a", "currency": "\\"USD", "timestamp": "2025-01-01T00:00:00.50Z", "sender_id": 12345678901234567890}']
+    first, second = decode_messages(spark.createDataFrame([(v,) for v in values], "value string").coalesce(1)).collect()
+    assert (first["amount"], first["sender_id"], first["receiver_id"], first["status"]) == \
+        ("7265.00", "1e3", "12345678901234567890.10", '{"amount":7}')
+    assert (second["amount"], second["status"], second["currency"]) == ("-5.10", "{a", '"USD')
+    assert (second["timestamp"], second["sender_id"]) == ("2025-01-01T00:00:00.50Z", "12345678901234567890")
+
+
 def _rules(spark, rows):
     df = spark.createDataFrame(rows, "id long, rule_type string, params string, violation_severity string, "
                                      "active boolean")
