@@ -7,7 +7,8 @@ What a payment makes its receiver able to do is kept per user and day as two
 instants only.  On the same day every payment after the user's first receipt is
 reached; on the next day every payment up to 24 hours after the last one.  So a
 user with very many payments is never gathered in one task, and nothing is paired.
-Each round reads just the days that the round before it opened.
+Each round reads just the days that the round before it opened, from the ledger itself:
+only the trail is written, never a copy of all payments.
 """
 
 from __future__ import annotations
@@ -53,15 +54,13 @@ def money_trail(ledger: DataFrame, listed: list[int], scratch: str) -> DataFrame
     result is empty.
     """
     spark = ledger.sparkSession
-    rows = ledger.where("status = 'completed'").select(
+    payments = ledger.where("status = 'completed'").select(
         *COLUMNS, F.unix_micros("timestamp").alias("at"), F.unix_date(D.utc_date(F.col("timestamp"))).alias("day"))
-    rows.repartitionByRange("day", "sender_id").sortWithinPartitions("day").write.parquet(f"{scratch}/payments")
-    payments = spark.read.schema(rows.schema).parquet(f"{scratch}/payments")
     is_listed = F.col("sender_id").isin(listed) if listed else F.lit(False)
     found, hops = payments.where(is_listed), 1
     while True:
         found.write.parquet(f"{scratch}/trail/hops={hops}")
-        received = spark.read.schema(rows.schema).parquet(f"{scratch}/trail/hops={hops}").groupBy("receiver_id", "day").agg(
+        received = spark.read.schema(payments.schema).parquet(f"{scratch}/trail/hops={hops}").groupBy("receiver_id", "day").agg(
             F.min("at").alias("first"), F.max("at").alias("last"))
         none = F.lit(None).cast("bigint")
         reach = received.select(F.col("receiver_id").alias("sender_id"), F.explode(F.array(
@@ -78,9 +77,11 @@ def money_trail(ledger: DataFrame, listed: list[int], scratch: str) -> DataFrame
         days = opened.agg(F.min("day").alias("low"), F.max("day").alias("high")).first()
         if days["low"] is None:
             break
-        found = (payments.where(F.col("day").between(days["low"], days["high"]) & ~is_listed).join(opened, ["sender_id", "day"])
+        # Bounds on the stored timestamp let the scan skip parts of the ledger.
+        start, end = (F.timestamp_seconds(F.lit(day * 86_400)) for day in (days["low"], days["high"] + 1))
+        found = (payments.where((F.col("timestamp") >= start) & (F.col("timestamp") < end) & ~is_listed).join(opened, ["sender_id", "day"])
                  .where(_reached(F.col("first"), F.col("last")) & ~_reached(F.col("known_first"), F.col("known_last")))
-                 .select(*rows.columns))
+                 .select(*payments.columns))
         hops += 1
     stored = ledger.select(*COLUMNS).schema.add("hops", "integer")
     return spark.read.schema(stored).parquet(f"{scratch}/trail")

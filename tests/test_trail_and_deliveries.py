@@ -78,6 +78,19 @@ def test_long_trail_and_its_limits(spark):
         assert max((n for _, n in want), default=0) == 12 * len(listed)
 
 
+def test_only_the_trail_is_written(spark):
+    """Payments off the trail are read where they are, not copied."""
+    noon = dt.datetime(2025, 1, 1, 12, tzinfo=dt.timezone.utc)
+    # Made up for the test: user 1 is listed, 2 passes money on after midnight, 5 has nothing to do with it.
+    rows = [(1, "a", 1, 2, Decimal(5), "USD", noon, "completed"), (3, "c", 5, 6, Decimal(5), "USD", noon, "completed"),
+            (2, "b", 2, 3, Decimal(5), "USD", noon + dt.timedelta(hours=24), "completed")]
+    ledger = spark.createDataFrame(rows, "tx_id long, transaction_id string, sender_id long, receiver_id long, amount decimal(18,2), "
+                                         "currency string, timestamp timestamp, status string")
+    scratch = tempfile.mkdtemp(prefix="trail-")
+    assert {(r["tx_id"], r["hops"]) for r in money_trail(ledger, [1], scratch).collect()} == {(1, 1), (2, 2)}
+    assert set(os.listdir(scratch)) == {"trail", "reach"}
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_conflicting_deliveries(spark, size):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
