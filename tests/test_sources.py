@@ -7,8 +7,9 @@ import csv
 from pyspark.sql import functions as F
 
 from remitlake.session import utc_session
-from remitlake.sources.messages import decode_messages
+from remitlake.sources.messages import PLAIN, decode_messages
 from remitlake.sources.records import bind_records, split_fields
+from remitlake.sources.schemas import FIELDS
 
 HEADER = "currency,transaction_id,sender_id,receiver_id,amount,timestamp,status"
 
@@ -40,3 +41,18 @@ def test_messages_decode_strictly(spark):
     rows = decode_messages(spark.createDataFrame([(v,) for v in [*values, *broken]], "value string")).collect()
     assert {r["value"]: r["amount"] for r in rows if not r["shape_error"]} == values
     assert [r["value"] for r in rows if r["shape_error"]] == broken
+
+
+def test_plain_messages_keep_their_digits(spark):
+    """A message that is read from its text decodes as one that takes the long way."""
+    record = ('"sender_id": 7, "receiver_id": "8", "currency": "USD", "status": "pending", "timestamp": 1735689600, '
+              '"transaction_id": "tx1"')
+    amounts = ['"12.50"', "12.50", "7265.00", "9999999999999999.99", "0.10", '"1e3"', '1.50, "amount": "2.5"', '"1.5", "amount": 2.50']
+    texts = [f'{{{record}, "amount":{a}}}' for a in amounts]
+    escaped = [t[:-1] + ', "note": "\\n"}' for t in texts]
+    rows = spark.createDataFrame([(i, t, e) for i, (t, e) in enumerate(zip(texts, escaped))], "i int, plain string, escaped string")
+    assert rows.where(F.col("plain").rlike(PLAIN)).count() == len(texts)
+    assert rows.where(F.col("escaped").rlike(PLAIN)).count() == 0
+    plain, other = ([tuple(r) for r in decode_messages(rows, c).orderBy("i").select(*FIELDS, "shape_error").collect()] for c in ("plain", "escaped"))
+    assert plain == other
+    assert [r[FIELDS.index("amount")] for r in plain] == ["12.50", "12.50", "7265.00", "9999999999999999.99", "0.10", "1e3", "2.5", "2.50"]
