@@ -14,7 +14,8 @@ Jaccard similarity of their sets is at least 80 %.
 Equal sets are joined once.  Sets that share bands are first compared with one
 leader each, so most of a large group of near copies takes one comparison a member.
 The sets that this leaves outside are compared with the rest of their family in
-blocks, without a row for every pair.
+blocks, without a row for every pair.  Families whose sets meet in a crowded band are
+compared as one family.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ SLICE = 100_000  # bytes of text that are signed at a time, so that the numbers
 STEP = np.uint32(0x9E3779B1)  # how far the ring turns between two coordinates
 FILTER_BITS = 22
 KIN_PERCENT = 50  # sets as similar as this belong to one family
+CROWD = 8  # up to as many sets in a band are compared pair by pair
 BLOCK = 200_000  # shingles in a block of sets
 SETS_HELD = 256  # sets that a task gathers before it passes them on
 
@@ -243,13 +245,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "set_id", "n", F.coalesce("root", "set_id").alias("root"), F.coalesce("family", "set_id").alias("family"))
     members = staged(members, "members")
     known = met.select("band", "set_id").join(members, "set_id")
-    split = known.groupBy("band").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low <> high").select("band")
-    strangers = staged(known.join(split, "band"), "strangers")
-    pairs = strangers.alias("x").join(strangers.alias("y"), "band").where(
+    split = known.groupBy("band").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("sets")).where("low <> high")
+    strangers = staged(known.join(split.select("band", "low", "sets"), "band"), "strangers")
+    few = strangers.where(F.col("sets") <= CROWD)
+    pairs = few.alias("x").join(few.alias("y"), "band").where(
         (F.col("x.family") < F.col("y.family")) & may_link("x.n", "y.n")).select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    # Families that meet in a crowded band count as one, so their sets are compared in blocks.
+    met_in_crowds = components(strangers.where(F.col("sets") > CROWD).select(F.col("family").alias("a"), F.col("low").alias("b")))
+    families = members.join(met_in_crowds.select(F.col("node").alias("family"), F.col("root").alias("larger")), "family", "left").select(
+        "set_id", "n", "root", F.coalesce("larger", "family").alias("family"))
     far = _compared(pairs, sets).where(F.col("similarity") >= PERCENT).select("a", "b")
-    roots = components(links.unionByName(far).unionByName(_links_in_families(members, sets)))
+    roots = components(links.unionByName(far).unionByName(_links_in_families(families, sets)))
 
     grouped = signed.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))

@@ -55,6 +55,14 @@ def test_families_in_several_blocks(spark, prose, monkeypatch):
     check(spark, [(i, edited(base, rng.randrange(4, 12), rng)) for i in range(120)])
 
 
+def test_families_that_meet_in_crowded_bands(spark, prose, monkeypatch):
+    """Without kin, every link that a leader doesn't show is found among the sets of crowded bands."""
+    monkeypatch.setattr(minhash, "KIN_PERCENT", 101)
+    monkeypatch.setattr(minhash, "CROWD", 1)
+    rng, base = random.Random(7), prose(3, 80)
+    check(spark, [(i, edited(base, rng.randrange(2, 9), rng)) for i in range(120)])
+
+
 def test_odd_texts(spark):
     long = " ".join(f"word{i % 5000}" for i in range(60_000))
     check(spark, [(1, None), (2, ""), (3, " \t\n"), (4, "One"), (5, "one"), (6, "one two"), (7, "ONE  two"), (8, "ÄB c"), (9, "äB c"),
