@@ -18,10 +18,12 @@ Any range of ids can be read through the index without touching other blocks.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +34,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
@@ -43,6 +46,12 @@ CACHED_CHARS = 64  # longer pieces are rare and not kept
 # and equal pieces encoded once.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:_|[^\w{SPACE}])+[^\W_]*)|[{SPACE}]+")
+# Latin and Cyrillic words.  Byte-level BPE never splits them before it merges their bytes.
+WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+")
+# Byte-level BPE writes visible Latin-1 characters as they are and other bytes as those from U+0100.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_REST = iter(range(0x100, 0x200))
+BYTE_NAMES = "".join(chr(byte if byte in VISIBLE else next(_REST)) for byte in range(0x100))
 
 
 class Encoder:
@@ -56,6 +65,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.bytewise = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -72,14 +83,27 @@ class Encoder:
                 self.known[piece] = self.older[piece]
             else:
                 new.append(piece)
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(code.ids, np.uint32).tobytes()
+        self._learn(new)
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
         for piece in new:
             if len(piece) > CACHED_CHARS:
                 del self.known[piece]
         return ids
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces.
+
+        Nearly all are words.  Those go straight to the merges, since splitting them again costs more than merging.
+        """
+        words = [piece for piece in pieces if WORD.fullmatch(piece)] if self.bytewise else []
+        named = codecs.charmap_decode("\n".join(words).encode(), "strict", BYTE_NAMES)[0].split(BYTE_NAMES[ord("\n")])
+        merge = self.model.tokenize
+        for word, name in zip(words, named):
+            self.known[word] = array("I", [token.id for token in merge(name)]).tobytes()
+        others = [piece for piece in pieces if piece not in self.known]
+        for piece, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[piece] = array("I", code.ids).tobytes()
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:

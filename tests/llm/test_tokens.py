@@ -65,6 +65,21 @@ def test_pieces_encode_like_whole_texts(definition, fresh, parts):
     assert tokens.encoder(definition)(text).tolist() == fresh.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_go_straight_to_the_merges(definition, fresh):
+    """Splitting a word again takes longer than merging it; only other pieces need it."""
+    split = []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **how):
+            split.extend(texts)
+            return fresh.encode_batch_fast(texts, **how)
+
+    encode, text = tokens.Encoder(definition), "Größe élan слово wordish\nnew lines 12ab don't ǃkung ñandú"
+    encode.tokenizer = Watched()
+    assert encode(text).tolist() == fresh.encode(text, add_special_tokens=False).ids
+    assert sorted(split) == ["\nnew", " 12ab", "'t"]
+
+
 def test_end_mark_in_a_text_is_one_id(definition):
     assert tokens.encoder(definition)("<|endoftext|>").tolist() == [50256]
 
