@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 
 from pyspark.sql import functions as F
 
@@ -56,3 +57,19 @@ def test_plain_messages_keep_their_digits(spark):
     plain, other = ([tuple(r) for r in decode_messages(rows, c).orderBy("i").select(*FIELDS, "shape_error").collect()] for c in ("plain", "escaped"))
     assert plain == other
     assert [r[FIELDS.index("amount")] for r in plain] == ["12.50", "12.50", "7265.00", "9999999999999999.99", "0.10", "1e3", "2.5", "2.50"]
+
+
+def test_numbers_in_messages_keep_their_digits(spark):
+    """Digits inside strings are no numbers."""
+    utc_session(spark)
+    texts = ['{"amount": 7265.00, "sender_id": 1e3, "status": "\\": 5", "currency": {"a": 1.5}}', '{"amount":-0.10,"x":[2.0,"3"],"status":": 4.0"}']
+    rows = decode_messages(spark.createDataFrame([(t,) for t in texts], "value string")).collect()
+    assert {(r["amount"], r["sender_id"], r["status"], r["currency"]) for r in rows} == {
+        ("7265.00", "1e3", '": 5', '{"a":1.5}'), ("-0.10", None, ": 4.0", None)}
+
+
+def test_decoding_is_compiled_to_machine_code(spark, capsys):
+    """Java leaves methods of more than 8,000 bytes interpreted, which takes much longer."""
+    decode_messages(spark.range(1).select(F.col("id").cast("string").alias("value"))).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
